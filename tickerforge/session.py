@@ -101,3 +101,32 @@ def session_table(spark: SparkSession, name: str, source: str, build) -> DataFra
     path = session_artifact(
         spark, name, source, lambda p: build().write.mode("overwrite").parquet(p))
     return spark.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the cluster.
+
+    Tasks that run Python (pandas UDFs, ``mapInPandas``) unpickle functions
+    of this package; the package is zipped once per application and added
+    with ``addPyFile`` unless the workers can already import it.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="tickerforge-pkg-")
+    archive = os.path.join(folder, "tickerforge.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
