@@ -47,11 +47,15 @@ def index_close_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.select("request_id", "date", "close")
 
 
+def basket_answers(requests: DataFrame, curated: DataFrame) -> DataFrame:
+    """Basket sums of the basket requests in ``requests`` (one row per id)."""
+    baskets = requests.where(F.col("form") == "basket")
+    return R.basket_sums(R.request_members(baskets), R.request_ranges(baskets), curated)
+
+
 def basket_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summed close of each basket request's members on the first member's dates."""
-    members = request_members(spark, data_dir).where(F.col("form") == "basket")
-    return R.basket_sums(members, _ranges_of(spark, data_dir, "basket"),
-                         curated_prices(spark, data_dir))
+    return basket_answers(requests_once(spark, data_dir), curated_prices(spark, data_dir))
 
 
 def history_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,18 +84,23 @@ def ticker_signal_features(spark: SparkSession, data_dir: str) -> DataFrame:
                                               *SIGNAL_FEATURES)
 
 
-def signal_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signal features of each signals request's distinct members, with the
-    windows warming up inside the requested range."""
-    ranges = _ranges_of(spark, data_dir, "signals").where("valid")
-    members = (request_members(spark, data_dir).where(F.col("form") == "signals")
-               .select("request_id", "ticker").distinct()
+def signal_request_features(requests: DataFrame, curated: DataFrame) -> DataFrame:
+    """Signal features of the signals requests in ``requests`` (one row per id)."""
+    chosen = requests.where(F.col("form") == "signals")
+    ranges = R.request_ranges(chosen).where("valid")
+    members = (R.request_members(chosen).select("request_id", "ticker").distinct()
                .join(ranges.select("request_id", "start", "end"), "request_id"))
-    bars = R.bars_in_ranges(members, curated_prices(spark, data_dir), HISTORY_COLUMNS)
+    bars = R.bars_in_ranges(members, curated, HISTORY_COLUMNS)
     feats = rolling_signal_features(bars, ["request_id", "ticker"])
     return complete_signal_rows(feats).select("request_id", "ticker", "date", *SIGNAL_FEATURES)
 
 
+def signal_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signal features of each signals request's distinct members, with the
+    windows warming up inside the requested range."""
+    return signal_request_features(requests_once(spark, data_dir), curated_prices(spark, data_dir))
+
+
 # ------------------------------------------------------------------ oracle SQL
 
 REQUEST_RANGES_SQL = """

@@ -68,15 +68,19 @@ def score_signals(model: EnsembleModel, rows: DataFrame) -> DataFrame:
     return model.predict(rows, label_col="signal")
 
 
+def request_signals(model: EnsembleModel, features: DataFrame) -> DataFrame:
+    """(request_id, ticker, date text, signal) from request signal features."""
+    scored = score_signals(model, features)
+    return scored.select("request_id", "ticker", date_text("date").alias("date"), "signal")
+
+
 def signal_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One signal per member ticker and day of every signals request.
 
     A member with too little history, an unknown ticker or an invalid range
     simply has no feature rows, so it yields nothing and stops nothing.
     """
-    model = load_signal_model(spark, data_dir)
-    scored = score_signals(model, signal_features(spark, data_dir))
-    return scored.select("request_id", "ticker", date_text("date").alias("date"), "signal")
+    return request_signals(load_signal_model(spark, data_dir), signal_features(spark, data_dir))
 
 
 def signal_listing(spark: SparkSession, data_dir: str) -> DataFrame:
