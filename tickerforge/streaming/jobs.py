@@ -3,9 +3,10 @@
 Price loads stream in as files; every micro-batch is merged into the stored
 curated table (latest delivery per symbol and day wins, so a bar or a
 correction arriving weeks late still updates its pair, and repeated copies
-change nothing). Derived tables keep their rows partitioned by ticker
-bucket; a micro-batch rewrites only the buckets of tickers whose bars
-changed, since a late bar moves its ticker's later returns and windows.
+change nothing). Derived tables keep their rows partitioned by year; a
+micro-batch recomputes, for each ticker whose bars changed, only the rows
+from its earliest changed bar on (with a bounded look-back for context), and
+rewrites only the years those rows fall in.
 
 Each store records the micro-batch ids (epochs) it has applied, and the
 stream keeps its offsets in its checkpoint folder, so a stopped and
@@ -37,19 +38,15 @@ from tickerforge.sources.schemas import PRICES_SCHEMA, SIGNAL_REQUESTS_SCHEMA
 from tickerforge.sources.tables import _with_nan_as_null
 from tickerforge.sources.versioned import VersionedTable
 
-# Ticker buckets of the derived tables.
-DERIVED_BUCKETS = 16
-
 TRAILING_SCHEMA = ("ticker string, date date, close double, ret_3m double, ret_6m double, "
-                   "ret_12m double, label string, bucket int")
+                   "ret_12m double, label string, year int")
 FEATURE_SCHEMA = ("ticker string, date date, ret_1d double, moving_avg double, "
-                  "volatility double, bucket int")
+                  "volatility double, year int")
 BASKET_SCHEMA = "request_id bigint, date date, n_members int, basket_close double, epoch bigint"
 SIGNAL_SCHEMA = "request_id bigint, ticker string, date string, signal string, epoch bigint"
-
-
-def _bucket(col: str):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(DERIVED_BUCKETS)).cast("int")
+# Calendar years of history read before a ticker's first changed bar; a
+# ticker whose context there is too short is recomputed from its full history.
+CONTEXT_YEARS = 2
 
 
 def trailing_rows(curated: DataFrame) -> DataFrame:
@@ -62,8 +59,9 @@ def feature_rows(curated: DataFrame) -> DataFrame:
     return feats.select(F.col("symbol").alias("ticker"), "date", *SIGNAL_FEATURES)
 
 
-DERIVED = {"trailing_returns": (trailing_rows, TRAILING_SCHEMA),
-           "signal_features": (feature_rows, FEATURE_SCHEMA)}
+# name -> (row builder, schema, rows of history a row depends on, filled price column)
+DERIVED = {"trailing_returns": (trailing_rows, TRAILING_SCHEMA, 252, "close"),
+           "signal_features": (feature_rows, FEATURE_SCHEMA, 21, "adj_close")}
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -74,6 +72,51 @@ def _run(query_builder, checkpoint: str) -> None:
         raise query.exception()
 
 
+def refresh_tails(store: VersionedTable, table: VersionedTable, changed: DataFrame,
+                  name: str, tag: str) -> None:
+    """Recompute the rows of ``table`` that the changed bars reach.
+
+    A changed bar at date d0 moves its ticker's rows from d0 on (returns look
+    back a fixed number of rows, the filled price carries forward). Those
+    rows are recomputed from the ticker's bars since d0 plus a bounded
+    context before it: the last CONTEXT_YEARS years, or the ticker's full
+    history when that context holds too few rows or starts on a missing
+    price. Only the year partitions from the earliest d0 on are rewritten.
+    """
+    build, _, lookback, price = DERIVED[name]
+    starts = changed.groupBy("symbol").agg(F.min("date").alias("_d0")).cache()
+    first = starts.agg(F.min("_d0")).first()[0]
+    if first is None:
+        return
+    curated = store.read().drop("year")
+    tickers = curated.join(starts, "symbol")
+    window_start = F.make_date(F.year("_d0") - CONTEXT_YEARS, F.lit(1), F.lit(1))
+    in_window = tickers.where(F.col("date") >= window_start)
+    check = in_window.groupBy("symbol").agg(
+        F.sum(F.when(F.col("date") < F.col("_d0"), 1).otherwise(0)).alias("_before"),
+        F.min_by(F.col(price), F.col("date")).isNull().alias("_gap"))
+    older = tickers.where(F.col("date") < window_start).groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("_older"))
+    full = (check.join(older, "symbol")
+            .where((F.col("_before") < lookback) | F.col("_gap")).select("symbol"))
+    context = in_window.join(full, "symbol", "left_anti").unionByName(
+        tickers.join(full, "symbol", "left_semi"))
+    rows = build(context.drop("_d0"))
+    fresh = (rows.join(starts.withColumnRenamed("symbol", "ticker"), "ticker")
+             .where(F.col("date") >= F.col("_d0")).drop("_d0"))
+    years = list(range(first.year, max(first.year, store_max_year(store)) + 1))
+    kept = (table.read(years).join(starts.withColumnRenamed("symbol", "ticker"),
+                                   "ticker", "left")
+            .where(F.col("_d0").isNull() | (F.col("date") < F.col("_d0"))).drop("_d0"))
+    table.commit(kept.unionByName(fresh.withColumn("year", F.year("date"))), years, [tag])
+    starts.unpersist()
+
+
+def store_max_year(store: VersionedTable) -> int:
+    years = [int(y) for y in store.manifest]
+    return max(years) if years else 0
+
+
 def stream_prices(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
                   derived: list[str] = (), max_files_per_trigger: int = 1) -> None:
     """Run the price stream over every file now in ``landing_dir``.
@@ -83,7 +126,7 @@ def stream_prices(spark: SparkSession, landing_dir: str, root: str, checkpoint:
     available files are processed. Calling it again later resumes from the
     checkpoint.
     """
-    tables = {name: VersionedTable(spark, f"{root}/{name}", "bucket", DERIVED[name][1])
+    tables = {name: VersionedTable(spark, f"{root}/{name}", "year", DERIVED[name][1])
               for name in derived}
 
     def apply(batch: DataFrame, epoch: int) -> None:
@@ -94,15 +137,8 @@ def stream_prices(spark: SparkSession, landing_dir: str, root: str, checkpoint:
         if tag in store.applied() and not todo:
             return
         changed = merge_rows(store, rows, [tag])
-        if not todo:
-            return
-        buckets = sorted(r[0] for r in changed.select(_bucket("symbol")).distinct().collect())
-        curated = store.read().drop("year")
-        touched = curated.where(_bucket("symbol").isin(buckets))
         for name in todo:
-            build = DERIVED[name][0]
-            tables[name].commit(build(touched).withColumn("bucket", _bucket("ticker")),
-                                buckets, [tag])
+            refresh_tails(store, tables[name], changed, name, tag)
 
     source = (spark.readStream.schema(PRICES_SCHEMA)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
@@ -114,8 +150,7 @@ def curated_from_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def derived_from_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return VersionedTable(spark, f"{root}/{name}", "bucket", DERIVED[name][1]).read().drop(
-        "bucket")
+    return VersionedTable(spark, f"{root}/{name}", "year", DERIVED[name][1]).read().drop("year")
 
 
 def stream_requests(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
