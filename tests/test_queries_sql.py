@@ -35,6 +35,7 @@ CASES = [
     (analytics.apply_saved_scaling, analytics_sql.APPLY_SAVED_SCALING_SQL),
     (analytics.input_quality_counts, analytics_sql.INPUT_QUALITY_COUNTS_SQL),
     (training.same_class_neighbours, training_sql.SAME_CLASS_NEIGHBOURS_SQL),
+    (analytics.ticker_drawdowns, analytics_sql.TICKER_DRAWDOWNS_SQL),
 ]
 
 

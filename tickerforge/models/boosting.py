@@ -51,7 +51,7 @@ class BoostingParams:
     max_bins: int = 256
     seed: int = 42
     checkpoint_every: int = 10
-    rows_per_partition: int = 200_000
+    rows_per_partition: int = 50_000
 
 
 @dataclass

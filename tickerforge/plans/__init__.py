@@ -1,0 +1 @@
+"""Jobs: each takes (spark, data folder) and returns a DataFrame or writes its outputs."""

@@ -265,3 +265,24 @@ def input_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
         out = part if out is None else out.unionByName(part)
     return out
 
+
+
+def ticker_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worst peak-to-trough fall of each ticker's close over its curated history.
+
+    The running peak is the highest non-null close up to each day; the
+    drawdown is ``close / peak - 1``. The trough is the day of the lowest
+    drawdown (earliest on ties), reported with the peak it fell from.
+    """
+    w = Window.partitionBy("symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    curated = curated_prices(spark, data_dir)
+    falls = (curated.withColumn("peak", F.max("close").over(w))
+             .withColumn("drawdown", F.when((F.col("peak") > 0) & F.col("close").isNotNull(),
+                                            F.col("close") / F.col("peak") - 1)))
+    worst = falls.groupBy(F.col("symbol").alias("ticker")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min_by(F.struct("drawdown", "date", "peak"),
+                 F.struct(F.coalesce("drawdown", F.lit(float("inf"))), "date")).alias("w"))
+    return worst.select("ticker", "n_rows", F.col("w.drawdown").alias("max_drawdown"),
+                        F.when(F.col("w.drawdown").isNotNull(), F.col("w.date")).alias("trough_date"),
+                        F.when(F.col("w.drawdown").isNotNull(), F.col("w.peak")).alias("peak_close"))

@@ -184,3 +184,23 @@ UNION ALL SELECT 'signal_requests', 'ticker_list_empty',
        (SELECT count(*) FROM req WHERE form IN ('basket', 'signals')
           AND request_id NOT IN (SELECT request_id FROM mem))
 """
+
+TICKER_DRAWDOWNS_SQL = f"""
+WITH cur AS ({CURATED_PRICES_SQL}),
+falls AS (
+  SELECT symbol, date, close,
+         max(close) OVER (PARTITION BY symbol ORDER BY date
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+  FROM cur),
+dd AS (SELECT *, CASE WHEN peak > 0 AND close IS NOT NULL THEN close / peak - 1 END AS drawdown
+       FROM falls),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol
+                               ORDER BY coalesce(drawdown, 'inf'::DOUBLE), date) AS rn,
+         count(*) OVER (PARTITION BY symbol) AS n_rows
+  FROM dd)
+SELECT symbol AS ticker, n_rows, drawdown AS max_drawdown,
+       CASE WHEN drawdown IS NOT NULL THEN date END AS trough_date,
+       CASE WHEN drawdown IS NOT NULL THEN peak END AS peak_close
+FROM ranked WHERE rn = 1
+"""

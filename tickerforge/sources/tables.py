@@ -25,7 +25,7 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def _with_nan_as_null(df: DataFrame) -> DataFrame:
+def with_nan_as_null(df: DataFrame) -> DataFrame:
     doubles = [f.name for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)]
     if not doubles:
         return df
@@ -35,7 +35,7 @@ def _with_nan_as_null(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one raw input with its declared schema, NaN normalised to null."""
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-    return _with_nan_as_null(df)
+    return with_nan_as_null(df)
 
 
 def read_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,4 +71,4 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
         raw = F.col(f"`{field.name}`")
         cleaned = F.when(F.trim(raw).isin(CSV_NULL_TOKENS), None).otherwise(raw)
         cols.append(cleaned.try_cast(field.dataType).alias(field.name))
-    return _with_nan_as_null(text.select(*cols))
+    return with_nan_as_null(text.select(*cols))

@@ -11,8 +11,8 @@ rewrites only the years those rows fall in.
 Each store records the micro-batch ids (epochs) it has applied, and the
 stream keeps its offsets in its checkpoint folder, so a stopped and
 restarted stream neither loses nor repeats a load. Requests stream in the
-same way; a request id already answered by an earlier micro-batch is
-answered only once.
+same way; the stream drops repeated request ids with its own checkpointed
+deduplication state, so each request is answered once.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from tickerforge.plans.incremental import curated_store, merge_rows
 from tickerforge.plans.panel import RETURN_COLUMNS
 from tickerforge.plans.signals import request_signals
 from tickerforge.sources.schemas import PRICES_SCHEMA, SIGNAL_REQUESTS_SCHEMA
-from tickerforge.sources.tables import _with_nan_as_null
+from tickerforge.sources.tables import with_nan_as_null
 from tickerforge.sources.versioned import VersionedTable
 
 TRAILING_SCHEMA = ("ticker string, date date, close double, ret_3m double, ret_6m double, "
@@ -132,7 +132,7 @@ def stream_prices(spark: SparkSession, landing_dir: str, root: str, checkpoint:
     def apply(batch: DataFrame, epoch: int) -> None:
         store = curated_store(spark, root)
         tag = f"epoch-{epoch}"
-        rows = _with_nan_as_null(batch.select(*PRICE_COLUMNS))
+        rows = with_nan_as_null(batch.select(*PRICE_COLUMNS))
         todo = [n for n, t in tables.items() if tag not in t.applied()]
         if tag in store.applied() and not todo:
             return
@@ -157,19 +157,25 @@ def stream_requests(spark: SparkSession, landing_dir: str, root: str, checkpoint
                     answer: Callable[[DataFrame], DataFrame], schema: str,
                     max_files_per_trigger: int = 1) -> DataFrame:
     """Answer the requests now in ``landing_dir`` with ``answer``; returns all
-    answers so far. A request id already answered is not answered again."""
+    answers so far.
+
+    Repeated request ids are dropped by the stream's own deduplication,
+    whose seen-id state is partitioned and saved with the checkpoint, so a
+    copy logged in a later file is not answered again, across restarts too.
+    A micro-batch replayed after a restart finds its epoch recorded and is
+    skipped.
+    """
     answers = VersionedTable(spark, f"{root}/answers", "epoch", schema)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         if epoch in answers.applied():
             return
-        seen = answers.read().select("request_id").distinct()
-        fresh = batch.dropDuplicates(["request_id"]).join(seen, "request_id", "left_anti")
-        out = answer(fresh).withColumn("epoch", F.lit(epoch).cast("long"))
+        out = answer(batch).withColumn("epoch", F.lit(epoch).cast("long"))
         answers.commit(out, [epoch], [epoch])
 
     source = (spark.readStream.schema(SIGNAL_REQUESTS_SCHEMA)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
+              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
+              .dropDuplicates(["request_id"]))
     _run(source.writeStream.foreachBatch(apply), checkpoint)
     return VersionedTable(spark, f"{root}/answers", "epoch", schema).read().drop("epoch")
 
