@@ -46,7 +46,7 @@ def test_moving_average_needs_full_window(spark):
 
 def test_volatility_matches_pandas(spark):
     rng = np.random.default_rng(3)
-    values = list(100 + np.cumsum(rng.normal(size=60)))
+    values = [float(v) for v in 100 + np.cumsum(rng.normal(size=60))]
     values[10] = None
     df = series(spark, values, col="adj_close")
     out = rolling_signal_features(df, ["symbol"]).orderBy("date").toPandas()
