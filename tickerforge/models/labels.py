@@ -16,12 +16,16 @@ def fit_label_codes(df: DataFrame, label: str = "label") -> list[str]:
 
 def encode(labels: list[str], label: str = "label") -> Column:
     """Integer code of ``label`` in the class list (null if absent)."""
+    if not labels:
+        return F.lit(None).cast("int")
     mapping = F.create_map(*chain.from_iterable((F.lit(c), F.lit(i)) for i, c in enumerate(labels)))
     return mapping[F.col(label) if isinstance(label, str) else label].cast("int")
 
 
 def decode(labels: list[str], code) -> Column:
     """Label text of an integer code."""
+    if not labels:
+        return F.lit(None).cast("string")
     arr = F.array(*[F.lit(c) for c in labels])
     c = F.col(code) if isinstance(code, str) else code
     return F.get(arr, c.cast("int"))
