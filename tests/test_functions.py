@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from tickerforge.functions import five_way_label, nan_to_null, ratio_minus_one, split_ticker_list
 

@@ -168,7 +168,7 @@ def run_training(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     balanced.unpersist()
     model.save(spark, f"{out_dir}/model")
     preds = decoded_predictions(model, test)
-    evaluation = evaluate_predictions(preds, classes)
+    evaluation = evaluate_predictions(preds)
     evaluation["report"].write.mode("overwrite").parquet(f"{out_dir}/evaluation/report")
     evaluation["confusion"].write.mode("overwrite").parquet(f"{out_dir}/evaluation/confusion")
     evaluation["accuracy"].write.mode("overwrite").parquet(f"{out_dir}/evaluation/accuracy")
@@ -202,8 +202,9 @@ def decoded_predictions(model: EnsembleModel, rows: DataFrame) -> DataFrame:
                          "predicted_label")
 
 
-def evaluate_predictions(preds: DataFrame, classes: list[str] | None = None) -> dict:
-    """Report (with an 'accuracy' row), confusion counts and accuracy."""
+def evaluate_predictions(preds: DataFrame) -> dict:
+    """Report (with an 'accuracy' row), confusion counts and accuracy; classes
+    are the sorted union of true and predicted labels."""
     acc = M.accuracy(preds)
     report = M.classification_report(preds)
     acc_row = acc.select(F.lit("accuracy").alias("class_name"), F.col("accuracy").alias("precision"),
