@@ -128,14 +128,20 @@ def dashboard_batch(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return spark.createDataFrame(rows, "form string, path string, n_rows bigint, n_requests bigint")
 
 
-def signal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a ticker's batch-scored signal differs from its previous
-    scored day, with both signals: the events a dashboard alerts on."""
+def changes_of(scored: DataFrame) -> DataFrame:
+    """Rows of (ticker, date, signal) whose signal differs from the ticker's
+    previous scored day, with that previous signal. The window is per ticker,
+    so each partition holds one ticker's history."""
     from pyspark.sql import Window
 
-    scored = batch_scoring(spark, data_dir)
     w = Window.partitionBy("ticker").orderBy("date")
     prev = scored.withColumn("previous_signal", F.lag("signal").over(w))
     return prev.where(F.col("previous_signal").isNotNull()
                       & (F.col("previous_signal") != F.col("signal"))).select(
         "ticker", "date", "previous_signal", "signal")
+
+
+def signal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a ticker's batch-scored signal differs from its previous
+    scored day, with both signals: the events a dashboard alerts on."""
+    return changes_of(batch_scoring(spark, data_dir))
