@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,6 +75,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         .otherwise(F.col("doc_id")).alias("component_id")))
 
 
+def keep_one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Keep the document with the smallest ``doc_id`` of each group of near copies.
+
+    Keeps the columns of ``docs``; of rows with equal ``doc_id`` and text one
+    stays. Rows with a null ``doc_id`` are in no group and all stay.
+    """
+    groups = near_duplicate_groups(docs.where("doc_id is not null"), words, percent)
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.unionByName(docs.where("doc_id is null"))
+
+
 def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of every text."""
     for _, data, bounds in text_slices(column):
@@ -180,7 +193,7 @@ def _elements(words: int):
                 [batch.column("family"), nodes, batch.column("copies"),
                  pa.array([s.tobytes() for s in sets], pa.binary())], ["family", "node", "copies", "elements"])
             # A repeated doc_id may bring another text; only the member's own counts.
-            yield out.filter(pa.compute.equal(nodes, batch.column("node")))
+            yield out.filter(pc.equal(nodes, batch.column("node")))
     return run
 
 

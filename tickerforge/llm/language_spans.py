@@ -187,6 +187,28 @@ def _label(shared, penalty: float):
     return run
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.4, penalty: float = 12.0) -> DataFrame:
+    """Drop texts without a main language and set ``lang`` to it in the others.
+
+    Keeps the columns of ``docs``. A document goes if its text is null or has
+    no letters, or if its main language has less than ``least_score`` of them.
+    """
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches):
+        for batch in batches:
+            labelled = [row for _, data, bounds in text_slices(batch.column("text"))
+                        for row in _label_texts(shared.value, penalty, data, bounds)]
+            if "lang" in batch.schema.names:
+                at = batch.schema.get_field_index("lang")
+                names = [*shared.value.languages, UNKNOWN]
+                batch = batch.set_column(at, "lang", pa.array([names[k] for k, _, _ in labelled], batch.schema.field(at).type))
+            yield batch.filter(pa.array([k >= 0 and share >= least_score for k, share, _ in labelled], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def _label_texts(model: LanguageModel, penalty: float, data: np.ndarray, bounds: np.ndarray):
     """(language, share, spans) of every text."""
     texts, kinds = len(bounds) - 1, len(model.languages)

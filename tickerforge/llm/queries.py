@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerforge.llm import (byte_bpe, jaccard_join, language_spans, line_quality, packing, prefix_counts,
-                             sharding)
+                             redirects, sharding, toxicity, vector_search)
 from tickerforge.sources.tables import table_path
 
 SHARDS = 40
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
 
 def tokenizer_file(name: str) -> str:
@@ -31,6 +32,12 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "documents"))
 
 
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by the URL rules and its aliases."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return redirects.judge_pages(spark.read.parquet(table_path(folder, "pages")), rules)
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Training sequences of at most 4096 tokens with little padding."""
     return packing.pack_documents(_documents(spark, folder), tokenizer_file("word_bpe_49k.json"))
@@ -41,6 +48,19 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return prefix_counts.count_tokens(_documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), budget=512)
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones."""
+    docs = _documents(spark, folder)
+    labels = spark.read.parquet(table_path(folder, "labels")).where(~held_out())
+    return toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels)).withColumn("held_out", held_out())
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 closest embeddings of every hundredth one, by inner product."""
+    vectors = vector_search.quantise(spark.read.parquet(table_path(folder, "embeddings")))
+    return vector_search.top_products(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 90 % of their three-word shingles."""
     return jaccard_join.near_duplicate_groups(_documents(spark, folder), words=3, percent=90)
