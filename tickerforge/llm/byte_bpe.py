@@ -10,6 +10,7 @@ bytes thus takes about n log n steps, also when it is very long.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from heapq import heappop, heappush
 
@@ -110,7 +111,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATT
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = read_ranks(shared.value)
         matches = regex.compile(pattern).findall
-        pieces = ChunkCache(lambda piece: np.array(merge_bytes(piece.encode(), ranks), np.int32).tobytes())
+        pieces = ChunkCache(lambda piece: array("i", merge_bytes(piece.encode(), ranks)).tobytes())
         chunks = ChunkCache(lambda chunk: b"".join([pieces[piece] for piece in matches(chunk)]), limit=500_000)
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):

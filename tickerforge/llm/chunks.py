@@ -17,16 +17,23 @@ split_chunks = re.compile(r"(?= \S)").split
 
 
 class ChunkCache(dict):
-    """Results of ``compute`` by chunk; emptied when it gets too large."""
+    """Results of ``compute`` for the latest ``limit`` different chunks or so.
+
+    When half of them are new, the older half is set aside. It is dropped at
+    the next turn, except for chunks that were asked for again meanwhile.
+    """
 
     def __init__(self, compute: Callable, limit: int = 1_000_000, longest: int = 200):
         super().__init__()
-        self.compute, self.limit, self.longest = compute, limit, longest
+        self.compute, self.half, self.longest, self.older = compute, limit // 2, longest, {}
 
     def __missing__(self, chunk: str):
-        result = self.compute(chunk)
+        result = self.older.get(chunk)
+        if result is None:
+            result = self.compute(chunk)
         if len(chunk) <= self.longest:
-            if len(self) >= self.limit:
+            if len(self) >= self.half:
+                self.older = dict(self)
                 self.clear()
             self[chunk] = result
         return result
