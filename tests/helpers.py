@@ -17,7 +17,9 @@ def duck_rows(data_dir, sql, columns):
 
 
 def spark_rows(df):
-    return [tuple(_norm(v) for v in row) for row in df.collect()]
+    # Null and NaN differ in Spark; DuckDB's frames show both as NaN, and only null is expected.
+    return [tuple("NaN" if isinstance(v, float) and math.isnan(v) else _norm(v) for v in row)
+            for row in df.collect()]
 
 
 def _norm(v):
@@ -39,7 +41,8 @@ def _norm(v):
             return None
         return round(f, 9)
     if hasattr(v, "isoformat"):
-        return str(v)[:10]
+        text = v.isoformat()
+        return text[:10] if text[10:] in ("", "T00:00:00") else text
     return v
 
 

@@ -108,3 +108,16 @@ def test_bundle_round_trip(spark):
     before = [r.predicted for r in model.predict(df).orderBy("a").collect()]
     after = [r.predicted for r in loaded.predict(df).orderBy("a").collect()]
     assert before == after and loaded.classes == ["Buy", "Hold"]
+
+
+def test_neighbours_complete_for_sparse_points(spark):
+    """Points on the axes leave most of every cell block empty."""
+    rows = [(i, *(float(i + 1) if axis == i % 3 else 0.0 for axis in range(3)), 0) for i in range(90)]
+    df = spark.createDataFrame(rows, "id int, x double, y double, z double, c int")
+    got = class_neighbours(df, ["id"], ["x", "y", "z"], "c").toPandas()
+    points = np.array([r[1:4] for r in rows])
+    assert len(got) == 450
+    for i, part in got.groupby("id"):
+        distance = np.sqrt(((points - points[i]) ** 2).sum(axis=1))
+        expected = np.sort(np.delete(distance, i))[:5]
+        assert part.sort_values("rank").distance.tolist() == pytest.approx(expected.tolist())

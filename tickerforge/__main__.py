@@ -1,12 +1,14 @@
 """Command-line entry points.
 
     python -m tickerforge train  --input DIR --output DIR
-    python -m tickerforge signals --input DIR --output DIR
+    python -m tickerforge fit-signals --input DIR --output DIR
+    python -m tickerforge signals --input DIR --output DIR [--model DIR]
 
 ``train`` runs the whole training job (split outputs, model bundle,
-evaluation, return profile) and ``signals`` answers every request of the
-request log (index charts, baskets and signals, each written to its own
-output). Inputs are the folder holding the raw tables.
+evaluation, return profile). ``fit-signals`` trains the signal model and saves
+it at the output. ``signals`` answers every request of the request log (index
+charts, baskets and signals, each written to its own output), with the saved
+model of ``--model`` or, without it, one trained first. Inputs are the folder holding the raw tables.
 """
 
 from __future__ import annotations
@@ -17,9 +19,10 @@ import logging
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tickerforge")
-    parser.add_argument("job", choices=["train", "signals"])
+    parser.add_argument("job", choices=["train", "fit-signals", "signals"])
     parser.add_argument("--input", required=True, help="folder holding the raw input tables")
     parser.add_argument("--output", required=True, help="folder for the job's outputs")
+    parser.add_argument("--model", default=None, help="folder of a saved signal model")
     parser.add_argument("--master", default=None, help="Spark master (default: the cluster's)")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
@@ -30,9 +33,12 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "train":
         from tickerforge.plans.training import run_training
         run_training(spark, args.input, args.output).show(truncate=False)
+    elif args.job == "fit-signals":
+        from tickerforge.plans.signals import train_signal_model
+        train_signal_model(spark, args.input, args.output)
     else:
         from tickerforge.plans.signals import dashboard_batch
-        dashboard_batch(spark, args.input, args.output).show(truncate=False)
+        dashboard_batch(spark, args.input, args.output, args.model).show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -9,6 +9,8 @@ sending every copy to one reducer.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +30,13 @@ def latest_bars(raw: DataFrame) -> DataFrame:
     changed and no row is dropped for a null or zero close.
     """
     payload = [c for c in PRICE_COLUMNS if c not in ("symbol", "date")]
-    chosen = (raw.groupBy("symbol", "date")
-              .agg(F.max_by(F.struct(*payload), F.struct("ingested_at", "batch_id")).alias("bar")))
-    out = chosen.select("symbol", "date", *[F.col(f"bar.{c}").alias(c) for c in payload])
+    # One number for (ingested_at, batch_id) and one value per aggregate: buffers of fixed
+    # size, which a hash aggregate can hold, where a struct would force a sort.
+    landed = F.expr("timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01 00:00:00', ingested_at)")
+    recency = (landed.cast("decimal(18,0)") * F.lit(Decimal(10 ** 19))
+               + F.col("batch_id").cast("decimal(19,0)"))
+    out = (raw.withColumn("_recency", recency).groupBy("symbol", "date")
+           .agg(*[F.max_by(c, "_recency").alias(c) for c in payload]))
     return out.withColumns({c: nan_to_null(c) for c in PRICE_VALUE_COLUMNS})
 
 

@@ -54,8 +54,10 @@ def signal_model_path(spark: SparkSession, data_dir: str) -> str:
                             lambda path: train_signal_model(spark, data_dir, path))
 
 
-def load_signal_model(spark: SparkSession, data_dir: str) -> EnsembleModel:
-    return EnsembleModel.load(spark, signal_model_path(spark, data_dir))
+def load_signal_model(spark: SparkSession, data_dir: str,
+                      model_dir: str | None = None) -> EnsembleModel:
+    """The bundle saved at ``model_dir``, or else one trained on ``data_dir``."""
+    return EnsembleModel.load(spark, model_dir or signal_model_path(spark, data_dir))
 
 
 def signal_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,13 +76,17 @@ def request_signals(model: EnsembleModel, features: DataFrame) -> DataFrame:
     return scored.select("request_id", "ticker", date_text("date").alias("date"), "signal")
 
 
-def signal_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_generation(spark: SparkSession, data_dir: str,
+                      model_dir: str | None = None) -> DataFrame:
     """One signal per member ticker and day of every signals request.
 
+    ``model_dir`` names a saved signal bundle; nothing is trained then.
+
     A member with too little history, an unknown ticker or an invalid range
     simply has no feature rows, so it yields nothing and stops nothing.
     """
-    return request_signals(load_signal_model(spark, data_dir), signal_features(spark, data_dir))
+    return request_signals(load_signal_model(spark, data_dir, model_dir),
+                           signal_features(spark, data_dir))
 
 
 def signal_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +108,10 @@ def request_signal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows")))
 
 
-def batch_scoring(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def batch_scoring(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                  model_dir: str | None = None) -> DataFrame:
     """Score every ticker and day of the curated history; written as a table."""
-    model = load_signal_model(spark, data_dir)
+    model = load_signal_model(spark, data_dir, model_dir)
     scored = score_signals(model, ticker_signal_features(spark, data_dir)).select(
         "ticker", "date", "signal")
     out_path = out_path or run_path(spark, "batch_signals")
@@ -112,13 +119,14 @@ def batch_scoring(spark: SparkSession, data_dir: str, out_path: str | None = Non
     return spark.read.parquet(out_path)
 
 
-def dashboard_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dashboard_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    model_dir: str | None = None) -> DataFrame:
     """Answer the whole request log: index charts, basket sums and signals,
     each written to its own output. Returns one row per output."""
     out_dir = out_dir or run_path(spark, "dashboard")
     outputs = {"index": index_close_series(spark, data_dir),
                "basket": basket_movement(spark, data_dir),
-               "signals": signal_generation(spark, data_dir)}
+               "signals": signal_generation(spark, data_dir, model_dir)}
     rows = []
     for form, df in outputs.items():
         path = f"{out_dir}/{form}"

@@ -57,6 +57,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="tickerforge-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
@@ -80,14 +82,26 @@ def materialize(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
 _ARTIFACTS: dict[tuple[str, str, str], str] = {}
 
 
+def folder_state(spark: SparkSession, folder: str) -> int:
+    """A hash of the names, sizes and times of all files below ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hash(tuple(sorted(found)))
+
+
 def session_artifact(spark: SparkSession, name: str, source: str, build) -> str:
-    """Build a named output once per application and input folder.
+    """Build a named output once per application and state of an input folder.
 
     ``build(path)`` writes the output (a table, a model bundle) at ``path``
     under the shared folder; later callers in the same application get the
-    stored location back instead of recomputing it.
+    stored location back instead of recomputing it, until a file of the
+    folder is added, changed or removed.
     """
-    key = (spark.sparkContext.applicationId, name, source)
+    key = (spark.sparkContext.applicationId, name, source, folder_state(spark, source))
     path = _ARTIFACTS.get(key)
     if path is None:
         path = run_path(spark, name)

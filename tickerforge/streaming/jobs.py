@@ -17,6 +17,7 @@ deduplication state, so each request is answered once.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,6 +118,15 @@ def store_max_year(store: VersionedTable) -> int:
     return max(years) if years else 0
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """Identity of the stream that keeps its state in ``checkpoint``.
+
+    Epochs count from 0 in every new checkpoint, so they name a batch only
+    together with this id.
+    """
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
 def stream_prices(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
                   derived: list[str] = (), max_files_per_trigger: int = 1) -> None:
     """Run the price stream over every file now in ``landing_dir``.
@@ -131,7 +141,7 @@ def stream_prices(spark: SparkSession, landing_dir: str, root: str, checkpoint:
 
     def apply(batch: DataFrame, epoch: int) -> None:
         store = curated_store(spark, root)
-        tag = f"epoch-{epoch}"
+        tag = f"{stream_id(spark, checkpoint)}-{epoch}"
         rows = with_nan_as_null(batch.select(*PRICE_COLUMNS))
         todo = [n for n, t in tables.items() if tag not in t.applied()]
         if tag in store.applied() and not todo:
@@ -168,10 +178,16 @@ def stream_requests(spark: SparkSession, landing_dir: str, root: str, checkpoint
     answers = VersionedTable(spark, f"{root}/answers", "epoch", schema)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if epoch in answers.applied():
+        tag = f"{stream_id(spark, checkpoint)}-{epoch}"
+        if tag in answers.applied():
             return
-        out = answer(batch).withColumn("epoch", F.lit(epoch).cast("long"))
-        answers.commit(out, [epoch], [epoch])
+        part = answers.version + 1
+        batch.persist()
+        try:
+            out = answer(batch).withColumn("epoch", F.lit(part).cast("long"))
+            answers.commit(out, [part], [tag])
+        finally:
+            batch.unpersist()
 
     source = (spark.readStream.schema(SIGNAL_REQUESTS_SCHEMA)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
