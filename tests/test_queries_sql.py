@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import duck_rows, same_rows, spark_rows
-from tickerforge.plans import analytics, analytics_sql, dashboard, panel, training, training_sql
+from tickerforge.plans import analytics, analytics_sql, dashboard, panel, training, training_sql, valuation
 
 CASES = [
     (panel.curated_prices, panel.CURATED_PRICES_SQL),
@@ -12,6 +12,7 @@ CASES = [
     (panel.trailing_returns_table, panel.TRAILING_RETURNS_SQL),
     (panel.labelled_panel, panel.LABELLED_PANEL_SQL),
     (dashboard.request_ranges, dashboard.REQUEST_RANGES_SQL),
+    (dashboard.request_cache_hits, dashboard.REQUEST_CACHE_HITS_SQL),
     (dashboard.request_members, dashboard.REQUEST_MEMBERS_SQL),
     (dashboard.index_close_series, dashboard.INDEX_CLOSE_SERIES_SQL),
     (dashboard.basket_movement, dashboard.BASKET_MOVEMENT_SQL),
@@ -35,6 +36,7 @@ CASES = [
     (analytics.apply_saved_scaling, analytics_sql.APPLY_SAVED_SCALING_SQL),
     (analytics.input_quality_counts, analytics_sql.INPUT_QUALITY_COUNTS_SQL),
     (training.same_class_neighbours, training_sql.SAME_CLASS_NEIGHBOURS_SQL),
+    (valuation.daily_valuation, valuation.DAILY_VALUATION_SQL),
     (analytics.ticker_drawdowns, analytics_sql.TICKER_DRAWDOWNS_SQL),
 ]
 

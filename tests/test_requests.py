@@ -1,6 +1,6 @@
 import datetime as dt
 
-from tickerforge.operators.requests import basket_sums, request_members, request_ranges
+from tickerforge.operators.requests import basket_sums, repeated_requests, request_members, request_ranges
 from tickerforge.sources.schemas import SIGNAL_REQUESTS_SCHEMA
 
 
@@ -42,3 +42,18 @@ def test_members_and_default_ranges(spark):
     ranges = {r.request_id: r for r in request_ranges(reqs).collect()}
     assert ranges[1].start == dt.date(2020, 6, 15) and ranges[1].end == dt.date(2021, 6, 15)
     assert ranges[1].valid and not ranges[3].valid
+
+
+def test_repeated_requests_across_hours(spark):
+    day = dt.date(2021, 3, 2)
+    at = [dt.datetime(2021, 3, 2, h, m) for h, m in ((9, 0), (9, 30), (9, 30), (11, 5), (13, 0))]
+    rows = [(5, at[0], "basket", "AB"), (4, at[1], "basket", "AB"), (7, at[2], "basket", "AB"),
+            (1, at[4], "basket", "AB"), (2, at[3], "basket", " AB"), (3, at[3], "index", None),
+            (6, at[4], "index", None), (8, at[4], "index", "")]
+    log = spark.createDataFrame([(*r, None, day) for r in rows],
+                                "request_id long, submitted_at timestamp_ntz, form string, tickers string, "
+                                "start_date date, end_date date")
+    out = {r.request_id: (r.is_hit, r.n_earlier, r.previous_request_id)
+           for r in repeated_requests(log).collect()}
+    assert out == {5: (False, 0, None), 4: (True, 1, 5), 7: (True, 2, 4), 1: (True, 3, 7),
+                   2: (False, 0, None), 3: (False, 0, None), 6: (True, 1, 3), 8: (False, 0, None)}

@@ -7,7 +7,7 @@ so the price table is scanned once however many requests there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerforge.functions.columns import split_ticker_list
@@ -24,19 +24,24 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def request_ranges(requests: DataFrame) -> DataFrame:
-    """Resolve each request's [start, end) range.
+def with_range(requests: DataFrame) -> DataFrame:
+    """Append each request's resolved ``as_of``, ``start``, ``end`` and ``valid``.
 
     ``as_of`` is the calendar date of the submission; a missing start is
     ``as_of - 365`` days and a missing end is ``as_of``. ``valid`` is
     ``start < end``; an invalid range selects no prices.
     """
     as_of = F.to_date("submitted_at")
-    return requests.select(
-        "request_id", "form", as_of.alias("as_of"),
-        F.coalesce("start_date", F.date_sub(as_of, DEFAULT_LOOKBACK_DAYS)).alias("start"),
-        F.coalesce("end_date", as_of).alias("end"),
-    ).withColumn("valid", F.col("start") < F.col("end"))
+    return requests.withColumns({
+        "as_of": as_of,
+        "start": F.coalesce("start_date", F.date_sub(as_of, DEFAULT_LOOKBACK_DAYS)),
+        "end": F.coalesce("end_date", as_of),
+    }).withColumn("valid", F.col("start") < F.col("end"))
+
+
+def request_ranges(requests: DataFrame) -> DataFrame:
+    """The resolved [start, end) range of each request, see ``with_range``."""
+    return with_range(requests).select("request_id", "form", "as_of", "start", "end", "valid")
 
 
 def request_members(requests: DataFrame) -> DataFrame:
@@ -97,3 +102,33 @@ def basket_sums(members: DataFrame, ranges: DataFrame, curated: DataFrame) -> Da
     return out.select("request_id", "date", "n_members",
                       F.when(F.col("n_present") == F.col("n_members"), F.col("total"))
                       .alias("basket_close"))
+
+
+def repeated_requests(requests: DataFrame) -> DataFrame:
+    """Find the requests that repeat an earlier one in form, typed tickers and range.
+
+    A popular request can make up much of the log. Each window therefore
+    covers one hour of equal requests, and the totals of earlier hours are
+    added from a table with one row per hour.
+    """
+    # Text of all four values; null and an empty string stay different.
+    entry = F.to_json(F.struct("form", "tickers", "start", "end"))
+    hour = F.struct(F.col("as_of").alias("day"), F.hour("submitted_at").alias("hour"))
+    asked = with_range(requests).select("request_id", "form", "submitted_at",
+                                        entry.alias("entry"), hour.alias("hour"))
+
+    within = Window.partitionBy("entry", "hour").orderBy("submitted_at", "request_id")
+    numbered = asked.withColumns({"n_within": F.row_number().over(within) - 1,
+                                  "previous_within": F.lag("request_id").over(within)})
+    hours = asked.groupBy("entry", "hour").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.struct("submitted_at", "request_id"))["request_id"].alias("latest"))
+    by_hour = Window.partitionBy("entry").orderBy("hour")
+    before = hours.select(
+        "entry", "hour", F.lag("latest").over(by_hour).alias("previous_before"),
+        (F.sum("n").over(by_hour) - F.col("n")).alias("n_before"))
+
+    n_earlier = F.col("n_within") + F.col("n_before")
+    return numbered.join(before, ["entry", "hour"]).select(
+        "request_id", "form", (n_earlier > 0).alias("is_hit"), n_earlier.alias("n_earlier"),
+        F.coalesce("previous_within", "previous_before").alias("previous_request_id"))

@@ -36,6 +36,12 @@ def request_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.request_members(requests_once(spark, data_dir))
 
 
+def request_cache_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that a result cache would have answered, with the earlier
+    request they repeat; the other rows are the entries of such a cache."""
+    return R.repeated_requests(requests_once(spark, data_dir))
+
+
 def _ranges_of(spark: SparkSession, data_dir: str, form: str) -> DataFrame:
     return request_ranges(spark, data_dir).where(F.col("form") == form)
 
@@ -112,6 +118,16 @@ SELECT request_id, form, CAST(submitted_at AS DATE) AS as_of,
 FROM (SELECT DISTINCT * FROM signal_requests)
 """
 
+REQUEST_CACHE_HITS_SQL = f"""
+WITH asked AS (
+  SELECT q.request_id, q.form, q.submitted_at, q.tickers, r.start, r."end"
+  FROM (SELECT DISTINCT * FROM signal_requests) q JOIN ({REQUEST_RANGES_SQL}) r USING (request_id))
+SELECT request_id, form, row_number() OVER w > 1 AS is_hit, row_number() OVER w - 1 AS n_earlier,
+       lag(request_id) OVER w AS previous_request_id
+FROM asked
+WINDOW w AS (PARTITION BY form, tickers, start, "end" ORDER BY submitted_at, request_id)
+"""
+
 REQUEST_MEMBERS_SQL = """
 WITH req AS (SELECT DISTINCT * FROM signal_requests WHERE form IN ('basket', 'signals')),
 raw_items AS (

@@ -23,7 +23,7 @@ from tickerforge.plans.dashboard import (
     signal_features,
     ticker_signal_features,
 )
-from tickerforge.plans.panel import trailing_returns_table
+from tickerforge.plans.panel import securities_lookup, trailing_returns_table
 from tickerforge.session import run_path, session_artifact
 
 SCALED_SIGNAL_FEATURES = [f"{f}_scaled" for f in SIGNAL_FEATURES]
@@ -153,3 +153,26 @@ def signal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a ticker's batch-scored signal differs from its previous
     scored day, with both signals: the events a dashboard alerts on."""
     return changes_of(batch_scoring(spark, data_dir))
+
+
+def mix_by_sector(scored: DataFrame, lookup: DataFrame, labels: list[str]) -> DataFrame:
+    """Share of every label among the scored tickers of each sector and day.
+
+    One aggregate counts all labels, so labels that nobody received appear
+    too. Tickers without a sector are left out.
+    """
+    placed = scored.join(lookup.where(F.col("sector").isNotNull()), "ticker")
+    counted = placed.groupBy("sector", "date").agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.array(*[F.struct(F.lit(x).alias("signal"), F.count_if(F.col("signal") == x).alias("n_signals"))
+                  for x in labels]).alias("mix"))
+    return counted.select("sector", "date", "n_scored", F.inline("mix")).select(
+        "sector", "date", "signal", "n_scored", "n_signals",
+        (F.col("n_signals") / F.col("n_scored")).alias("share"))
+
+
+def sector_signal_mix(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """How the model's signals spread over each sector, day by day."""
+    labels = load_signal_model(spark, data_dir, model_dir).classes
+    return mix_by_sector(batch_scoring(spark, data_dir, model_dir=model_dir),
+                         securities_lookup(spark, data_dir), labels)
