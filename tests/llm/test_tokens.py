@@ -8,7 +8,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from tickerforge.llm.byte_bpe import decode_documents, encode_documents, merge_bytes, read_ranks
+from tickerforge.llm.byte_bpe import Merger, decode_documents, encode_documents, read_ranks
 from tickerforge.llm.chunks import SPLIT_PATTERN
 from tickerforge.llm.packing import best_selection, pack_documents, plan_sequences
 from tickerforge.llm.prefix_counts import PrefixCounter, count_tokens
@@ -36,7 +36,10 @@ def test_encoding_equals_library_and_decodes(spark, tokenizers):
         assert row.tokens == library.encode_ordinary(text)
         assert bytes(row.decoded) == text.encode()
     long_piece = "abcdefgh" * 5000
-    assert merge_bytes(long_piece.encode(), ranks) == library.encode_ordinary(long_piece)
+    pieces = [long_piece, " zyxw", "aaaaaaa", " the", "ÿéÿ"]
+    merged = Merger(ranks).encode(pieces)
+    for piece in pieces:
+        assert np.frombuffer(merged[piece], np.int32).tolist() == library.encode_ordinary(piece)
 
 
 def test_prefix_counts_equal_library(spark, tokenizers):

@@ -5,92 +5,128 @@ bucket of positions per rank and bitmaps of the ranks that have a bucket, so
 the next rank is found by its lowest set bit. Positions live in a linked
 list; an entry whose pair has changed meanwhile is skipped. A pre-token of n
 bytes thus takes about n log n steps, also when it is very long.
+
+Pre-tokens never influence each other, so all new ones of a run of texts go
+through one queue. A bucket then holds a rank's positions in all of them.
 """
 
 from __future__ import annotations
 
 import base64
-from array import array
 from collections.abc import Iterator
-from heapq import heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from tickerforge.llm.batches import text_slices
 from tickerforge.llm.chunks import SPLIT_PATTERN, ChunkCache, read_file, split_chunks
 from tickerforge.session import ship_package
 
+# A byte that UTF-8 never uses. No token of two or more bytes holds it, so nothing merges across it.
+BORDER = b"\xff"
+
 
 class RankQueue:
-    """Positions by rank; ``pop`` gives the leftmost one of the lowest rank."""
+    """Positions by rank, with bitmaps of the ranks in use."""
 
     def __init__(self):
         self.top, self.groups, self.buckets = 0, {}, {}
 
-    def push(self, rank: int, position: int) -> None:
+    def push(self, rank: int, *positions: int) -> None:
         bucket = self.buckets.get(rank)
-        if bucket:
-            heappush(bucket, position)
+        if bucket is not None:
+            bucket.extend(positions)
             return
-        self.buckets[rank] = [position]
+        self.buckets[rank] = list(positions)
         group = rank >> 8
         self.top |= 1 << group
         self.groups[group] = self.groups.get(group, 0) | 1 << (rank & 255)
 
-    def pop(self) -> tuple[int, int]:
+    def lowest(self) -> tuple[int, list[int]]:
+        """The lowest rank and its positions, the leftmost one last."""
         group = (self.top & -self.top).bit_length() - 1
         bits = self.groups[group]
         rank = group << 8 | (bits & -bits).bit_length() - 1
         bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            bits &= bits - 1
-            self.groups[group] = bits
-            if not bits:
-                self.top &= self.top - 1
-        return rank, position
-
-
-def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one pre-token."""
-    whole = ranks.get(piece)
-    if whole is not None:
-        return [whole]
-    size = len(piece)
-    end = list(range(1, size + 1))
-    before = list(range(-1, size - 1))
-    pair = [ranks.get(piece[i:i + 2], -1) for i in range(size - 1)]
-    pair.append(-1)
-    queue = RankQueue()
-    for position, rank in enumerate(pair):
-        if rank >= 0:
-            queue.push(rank, position)
-    while queue.top:
-        rank, left = queue.pop()
-        if pair[left] != rank:
-            continue
-        right = end[left]
-        stop = end[left] = end[right]
-        pair[right] = pair[left] = -1
-        if stop < size:
-            before[stop] = left
-            found = ranks.get(piece[left:end[stop]])
-            if found is not None:
-                pair[left] = found
-                queue.push(found, left)
-        start = before[left]
-        if start >= 0:
-            found = ranks.get(piece[start:stop])
-            pair[start] = -1 if found is None else found
-            if found is not None:
-                queue.push(found, start)
-    ids, at = [], 0
-    while at < size:
-        ids.append(ranks[piece[at:end[at]]])
-        at = end[at]
-    return ids
+        bucket.sort(reverse=True)
+        return rank, bucket
+
+    def drop(self, rank: int) -> None:
+        """Forget a rank whose positions are used up."""
+        del self.buckets[rank]
+        group = rank >> 8
+        self.groups[group] ^= 1 << (rank & 255)
+        if not self.groups[group]:
+            self.top ^= 1 << group
+
+
+class Merger:
+    """Encodes pre-tokens by the ranks of a vocabulary."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.byte_ids = np.array([ranks.get(bytes([b]), 0) for b in range(256)], np.int32)
+        self.pair_ranks = np.full(1 << 16, -1, np.int32)
+        for token, rank in ranks.items():
+            if len(token) == 2:
+                self.pair_ranks[token[0] << 8 | token[1]] = rank
+
+    def encode(self, pieces: list[str]) -> dict[str, bytes]:
+        """Token ids of each pre-token, as bytes of 32-bit numbers."""
+        result, merged = {}, []
+        for piece in pieces:
+            whole = self.ranks.get(piece.encode())
+            if whole is None:
+                merged.append(piece)
+            else:
+                result[piece] = whole.to_bytes(4, "little")
+        ids = self._merge(BORDER + BORDER.join([piece.encode() for piece in merged]) + BORDER)
+        borders = (4 * np.flatnonzero(ids < 0)).tolist()
+        content = ids.tobytes()
+        for piece, start, stop in zip(merged, borders, borders[1:]):
+            result[piece] = content[start + 4:stop]
+        return result
+
+    def _merge(self, data: bytes) -> np.ndarray:
+        """Token ids of ``data``, with -2 at each border."""
+        codes = np.frombuffer(data, np.uint8).astype(np.int32)
+        first_pairs = np.append(self.pair_ranks[codes[:-1] << 8 | codes[1:]], -1)
+        queue = RankQueue()
+        places = np.argsort(first_pairs, kind="stable")
+        places = places[np.searchsorted(first_pairs[places], 0):]
+        found, starts = np.unique(first_pairs[places], return_index=True)
+        for rank, positions in zip(found.tolist(), np.split(places, starts[1:])):
+            queue.push(rank, *positions.tolist())
+        pair = first_pairs.tolist()
+        token = np.where(codes == BORDER[0], -2, self.byte_ids[codes]).tolist()
+        end, before = list(range(1, len(data) + 1)), list(range(-1, len(data) - 1))
+        rank_of, push = self.ranks.get, queue.push
+        while queue.top:
+            rank, bucket = queue.lowest()
+            while bucket:
+                left = bucket.pop()
+                if pair[left] != rank:
+                    continue
+                right = end[left]
+                stop = end[left] = end[right]
+                before[stop] = left
+                token[left], token[right], pair[right] = rank, -1, -1
+                after = pair[left] = rank_of(data[left:end[stop]], -1)
+                if after >= 0:
+                    push(after, left)
+                start = before[left]
+                ahead = pair[start] = rank_of(data[start:stop], -1)
+                if ahead >= 0:
+                    push(ahead, start)
+                if 0 <= after < rank or 0 <= ahead < rank:
+                    break
+            else:
+                queue.drop(rank)
+        ids = np.array(token, np.int32)
+        return ids[ids != -1]
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -109,15 +145,18 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATT
     shared = docs.sparkSession.sparkContext.broadcast(read_file(ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = read_ranks(shared.value)
+        merger = Merger(read_ranks(shared.value))
         matches = regex.compile(pattern).findall
-        pieces = ChunkCache(lambda piece: array("i", merge_bytes(piece.encode(), ranks)).tobytes())
+        pieces = ChunkCache(lambda piece: merger.encode([piece])[piece])
         chunks = ChunkCache(lambda chunk: b"".join([pieces[piece] for piece in matches(chunk)]), limit=500_000)
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                ids = [b"".join(map(chunks.__getitem__, split_chunks(text))) if text else b""
-                       for text in part.column("text").to_pylist()]
+            for row, _, bounds in text_slices(batch.column("text")):
+                part = batch.slice(row, len(bounds) - 1)
+                texts = [split_chunks(text) if text else [] for text in part.column("text").to_pylist()]
+                new = {chunk: matches(chunk) for chunk in chunks.unseen(chain.from_iterable(texts))}
+                pieces.add(merger.encode(pieces.unseen(chain.from_iterable(new.values()))))
+                chunks.add({chunk: b"".join([pieces[piece] for piece in found]) for chunk, found in new.items()})
+                ids = [b"".join(map(chunks.__getitem__, text)) for text in texts]
                 ends = np.cumsum([0, *map(len, ids)]) // 4
                 tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                                   pa.array(np.frombuffer(b"".join(ids), np.int32)))

@@ -8,7 +8,7 @@ repeat often, so each different chunk is encoded once per worker.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 # Contractions, words, numbers and symbols with one leading space, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -25,19 +25,35 @@ class ChunkCache(dict):
 
     def __init__(self, compute: Callable, limit: int = 1_000_000, longest: int = 200):
         super().__init__()
-        self.compute, self.half, self.longest, self.older = compute, limit // 2, longest, {}
+        self.compute, self.half, self.longest, self.older, self.passing = compute, limit // 2, longest, {}, []
 
     def __missing__(self, chunk: str):
         result = self.older.get(chunk)
         if result is None:
             result = self.compute(chunk)
         if len(chunk) <= self.longest:
-            if len(self) >= self.half:
-                self.older = dict(self)
-                self.clear()
+            self._make_room()
             self[chunk] = result
         return result
 
+    def _make_room(self) -> None:
+        if len(self) >= self.half:
+            self.older = dict(self)
+            self.clear()
+
+    def unseen(self, chunks: Iterable[str]) -> list[str]:
+        """Those of ``chunks`` that have no stored result, each once."""
+        return [chunk for chunk in set(chunks) if chunk not in self and chunk not in self.older]
+
+    def add(self, results: dict) -> None:
+        """Store results that were computed together, long chunks only until the next call."""
+        for chunk in self.passing:
+            self.pop(chunk, None)
+            self.older.pop(chunk, None)
+        self.passing = [chunk for chunk in results if len(chunk) > self.longest]
+        self._make_room()
+        self.update(results)
+
 
 def read_file(path: str) -> bytes:
     """A vocabulary file, read once on the driver and sent to the workers."""
