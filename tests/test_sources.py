@@ -2,8 +2,10 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 
-from tickerforge.plans.training import write_split_outputs
+from tickerforge.plans.panel import labelled_panel
+from tickerforge.plans.training import import_csv_files, scaled_features, write_split_outputs
 from tickerforge.sources.tables import read_csv_table
 
 
@@ -35,3 +37,31 @@ def test_split_outputs_have_headers_and_rejoin(spark):
                                                                          "label_encoded"]
     joined = feats.join(labels, ["ticker", "date"]).collect()
     assert [(r.ticker, r.f, r.label_encoded) for r in joined] == [("AB", "0.5", "1")]
+
+
+@pytest.mark.parametrize("ratios", [True, False])
+def test_panel_from_vendor_csv_files(spark, small_dir, ratios):
+    folder = tempfile.mkdtemp(prefix="tickerforge-test-csv-")
+    headers = {"fundamentals": {"ticker": "Ticker Symbol", "pe": "P/E", "roe": "ROE"},
+               "securities": {"ticker": "Ticker symbol", "sector": "GICS Sector"}}
+    files = {}
+    for name in ("prices", "fundamentals", "securities"):
+        table = pd.read_parquet(os.path.join(small_dir, f"{name}.parquet"))
+        if name == "fundamentals" and not ratios:
+            table = table.drop(columns=["pe", "roe"])
+        if name == "securities":  # a made-up value that is no number
+            table = table.astype({"cik": object})
+            table.loc[0, "cik"] = "unknown"
+        files[name] = os.path.join(folder, f"{name}.csv")
+        table.rename(columns=headers.get(name, {})).to_csv(files[name], index=False)
+    tables = import_csv_files(spark, files, os.path.join(folder, "out"))
+    unparsed = spark.read.parquet(os.path.join(folder, "out", "unparsed")).where("n_unparsed > 0").collect()
+    assert [tuple(row) for row in unparsed] == [("securities", "cik", 1)]
+    panel, stored = labelled_panel(spark, tables), labelled_panel(spark, small_dir)
+    if ratios:
+        assert panel.count() == stored.count() > 0
+        assert panel.select("ticker", "date", "label", "pe").exceptAll(
+            stored.select("ticker", "date", "label", "pe")).isEmpty()
+    else:
+        assert scaled_features(panel) == ["ret_3m_scaled", "ret_6m_scaled", "ret_12m_scaled"]
+        assert panel.count() >= stored.count() > 0

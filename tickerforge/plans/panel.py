@@ -27,14 +27,12 @@ from tickerforge.operators.curation import (
 )
 from tickerforge.operators.returns import RETURN_HORIZONS, trailing_returns
 from tickerforge.session import materialize, session_artifact, session_table
-from tickerforge.sources.schemas import FUNDAMENTALS_SCHEMA
 from tickerforge.sources.tables import read_fundamentals, read_prices, read_securities
 
 RETURN_COLUMNS = list(RETURN_HORIZONS)
 # Features scaled in the panel, in this order.
 PANEL_FEATURES = ["ret_3m", "ret_6m", "ret_12m", "pe", "roe"]
 SCALED_FEATURES = [f"{f}_scaled" for f in PANEL_FEATURES]
-FUNDAMENTAL_COLUMNS = [f.name for f in FUNDAMENTALS_SCHEMA.fields]
 PANEL_COLUMNS = ["ticker", "date", "close", "pe", "roe", "sector", *RETURN_COLUMNS,
                  *SCALED_FEATURES, "label", "label_encoded"]
 
@@ -96,7 +94,7 @@ def complete_panel_rows(curated: DataFrame, fundamentals_first: DataFrame,
     dimensions before the join, which gives the same rows and keeps
     doomed tickers out of the shuffle.
     """
-    fund = fundamentals_first.where(_all_present(FUNDAMENTAL_COLUMNS))
+    fund = fundamentals_first.where(_all_present(fundamentals_first.columns))
     sec = lookup.where(F.col("sector").isNotNull())
     joined = joined_rows(curated, fund, sec)
     with_returns = trailing_returns(joined, key="symbol", price="close", label_from=None)
@@ -116,14 +114,18 @@ class Panel:
 
 def build_panel(spark: SparkSession, curated: DataFrame, fundamentals_first: DataFrame,
                 lookup: DataFrame, path: str) -> Panel:
-    """Write the labelled panel (and its scaling and classes) under ``path``."""
-    complete = materialize(complete_panel_rows(curated, fundamentals_first, lookup),
-                           f"{path}/complete")
-    scaling = fit_scaling(complete, PANEL_FEATURES)
+    """Write the labelled panel (and its scaling and classes) under ``path``.
+
+    Price/earnings and return on equity are features only where the filings
+    have these columns.
+    """
+    rows = complete_panel_rows(curated, fundamentals_first, lookup)
+    complete = materialize(rows.select(*[c for c in PANEL_COLUMNS if c in rows.columns]), f"{path}/complete")
+    scaling = fit_scaling(complete, [c for c in PANEL_FEATURES if c in complete.columns])
     labelled = complete.withColumn("label", five_way_label("ret_3m"))
     classes = fit_label_codes(labelled)
     panel = scaling.transform(labelled).withColumn("label_encoded", encode(classes))
-    panel.select(*PANEL_COLUMNS).write.mode("overwrite").parquet(f"{path}/panel")
+    panel.select(*[c for c in PANEL_COLUMNS if c in panel.columns]).write.mode("overwrite").parquet(f"{path}/panel")
     scaling.save(spark, f"{path}/scaling")
     spark.createDataFrame([(c,) for c in classes], "label string").coalesce(1).write.mode(
         "overwrite").json(f"{path}/classes")

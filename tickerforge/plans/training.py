@@ -10,6 +10,7 @@ read the same saved bundle.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from tickerforge.operators.quantiles import ceil_fraction
 from tickerforge.plans.analytics import TEST_FRACTION, return_profile
 from tickerforge.plans.panel import SCALED_FEATURES, labelled_panel, panel_build
 from tickerforge.session import run_path, session_artifact
+from tickerforge.sources.tables import count_unparsed, read_csv_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -64,13 +66,18 @@ def write_split_outputs(split: DataFrame, out_dir: str, features: list[str]) ->
     return paths
 
 
+def scaled_features(panel: DataFrame) -> list[str]:
+    """The scaled features that ``panel`` has."""
+    return [c for c in SCALED_FEATURES if c in panel.columns]
+
+
 def split_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel split 80/20, stored once per application."""
     def build(path: str) -> None:
         split = split_panel(labelled_panel(spark, data_dir))
-        split.select(*KEYS, "split", *SCALED_FEATURES, LABEL).write.mode("overwrite").parquet(
+        split.select(*KEYS, "split", *scaled_features(split), LABEL).write.mode("overwrite").parquet(
             f"{path}/split")
-        write_split_outputs(spark.read.parquet(f"{path}/split"), path, SCALED_FEATURES)
+        write_split_outputs(spark.read.parquet(f"{path}/split"), path, scaled_features(split))
 
     return spark.read.parquet(f"{session_artifact(spark, 'split', data_dir, build)}/split")
 
@@ -153,12 +160,13 @@ def run_training(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     classes = list(panel.classes)
     log.info("classes: %s", classes)
     split = split_table(spark, data_dir)
-    write_split_outputs(split, f"{out_dir}/split", SCALED_FEATURES)
+    features = scaled_features(split)
+    write_split_outputs(split, f"{out_dir}/split", features)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     n_train, n_test = train.count(), test.count()
     log.info("panel %d rows, train %d, test %d", n_train + n_test, n_train, n_test)
-    ranking = eliminate_features(train, SCALED_FEATURES, LABEL, keep=3)
+    ranking = eliminate_features(train, features, LABEL, keep=3)
     selected = [f for f, _, _, keep in ranking if keep]
     log.info("selected features: %s", selected)
     balanced = oversample(train, KEYS, selected, LABEL, seed=SEED).cache()
@@ -181,6 +189,27 @@ def run_training(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
                "selected_features array<string>, accuracy double")
 
 
+def import_csv_files(spark: SparkSession, files: dict[str, str], out_dir: str) -> str:
+    """Store CSV exports (table name to location) as typed tables in
+    ``out_dir/tables`` and return that folder.
+
+    ``out_dir/unparsed`` gets the number of unreadable values per file and
+    column. Both must not exist yet.
+    """
+    reports = [count_unparsed(spark, path, name) for name, path in files.items()]
+    reduce(DataFrame.unionAll, reports).write.parquet(f"{out_dir}/unparsed")
+    for name, path in files.items():
+        read_csv_table(spark, path, name).write.parquet(table_path(f"{out_dir}/tables", name))
+    return f"{out_dir}/tables"
+
+
+def run_csv_training(spark: SparkSession, prices: str, fundamentals: str, securities: str,
+                     out_dir: str) -> DataFrame:
+    """``run_training`` from three CSV files with the vendor's headers."""
+    files = {"prices": prices, "fundamentals": fundamentals, "securities": securities}
+    return run_training(spark, import_csv_files(spark, files, out_dir), out_dir)
+
+
 def training_output(spark: SparkSession, data_dir: str) -> str:
     """Location of the training run's outputs, run once per application."""
     def build(path: str) -> None:

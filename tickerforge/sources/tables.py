@@ -8,7 +8,8 @@ which would turn a missing return into the strongest buy).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerforge.functions.columns import nan_to_null
@@ -19,6 +20,12 @@ CSV_NULL_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN",
                    "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
                    "nan", "null"]
 
+# Headers of the vendor's CSV files and the declared columns they hold.
+VENDOR_HEADERS = {
+    "fundamentals": {"Ticker Symbol": "ticker", "P/E": "pe", "ROE": "roe"},
+    "securities": {"Ticker symbol": "ticker", "GICS Sector": "sector"},
+}
+
 
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` (a parquet file or folder) inside ``folder``."""
@@ -43,7 +50,10 @@ def read_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_fundamentals(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "fundamentals")
+    """The filings, without declared columns that the stored table lacks."""
+    stored = spark.read.parquet(table_path(folder, "fundamentals")).columns
+    filings = read_table(spark, folder, "fundamentals")
+    return filings.select(*[column for column in filings.columns if column in stored])
 
 
 def read_securities(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,21 +64,41 @@ def read_signal_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "signal_requests")
 
 
+def _csv_columns(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, dict[str, tuple[Column, Column]]]:
+    """The file as text, and per declared column that it has (cleaned text, typed value)."""
+    text = (spark.read.option("header", True).option("escape", '"')
+            .option("multiLine", name == "securities").csv(path))
+    headers = {VENDOR_HEADERS.get(name, {}).get(header, header): header for header in text.columns}
+    columns = {}
+    for field in SCHEMAS[name].fields:
+        if field.name in headers:
+            raw = F.col(f"`{headers[field.name]}`")
+            cleaned = F.when(~F.trim(raw).isin(CSV_NULL_TOKENS), raw)
+            # Exports write whole numbers as 2010.0 where a column has gaps.
+            whole = isinstance(field.dataType, T.IntegralType)
+            digits = F.regexp_replace(cleaned, r"\.0*$", "") if whole else cleaned
+            columns[field.name] = cleaned, digits.try_cast(field.dataType)
+    return text, columns
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Scan a CSV export of one raw input (header row, declared schema).
+    """Scan a CSV export of one raw input (header row, declared types).
 
-    Every pandas-style missing token becomes null: the file is read as text
-    first, the tokens are nulled, and only then are columns cast, because a
-    CSV scan accepts a single null token.
+    Vendor headers are accepted beside the declared names, and columns that
+    the file lacks are left out. Every pandas-style missing token becomes
+    null: the file is read as text first, the tokens are nulled, and only then
+    are columns cast, because a CSV scan accepts a single null token. A value
+    that cannot be parsed is null too; ``count_unparsed`` reports those.
     """
-    from pyspark.sql import functions as F
-
-    schema = SCHEMAS[name]
-    text = (spark.read.option("header", True).option("escape", '"')
-            .option("inferSchema", False).csv(path))
-    cols = []
-    for field in schema.fields:
-        raw = F.col(f"`{field.name}`")
-        cleaned = F.when(F.trim(raw).isin(CSV_NULL_TOKENS), None).otherwise(raw)
-        cols.append(cleaned.try_cast(field.dataType).alias(field.name))
-    return with_nan_as_null(text.select(*cols))
+    text, columns = _csv_columns(spark, path, name)
+    return with_nan_as_null(text.select(*[value.alias(column) for column, (_, value) in columns.items()]))
+
+
+def count_unparsed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Per column of a CSV export, how many values are present but cannot be
+    parsed: ``table``, ``column``, ``n_unparsed``."""
+    text, columns = _csv_columns(spark, path, name)
+    counts = text.agg(*[F.count_if(cleaned.isNotNull() & value.isNull()).alias(column)
+                        for column, (cleaned, value) in columns.items()])
+    return counts.unpivot([], list(columns), "column", "n_unparsed").select(
+        F.lit(name).alias("table"), "column", "n_unparsed")
