@@ -109,6 +109,26 @@ def test_quality_measures_and_boilerplate(spark):
     assert footer in cleaned[0] and footer not in cleaned[1] and 101 not in cleaned
 
 
+def test_a_kept_document_has_every_boilerplate_line(spark):
+    """Made-up documents: the first ones with a shared line are rejected or at risk."""
+    rng = random.Random(9)
+
+    def prose(size):
+        return " ".join(f"t{rng.randint(0, 99999)}" for _ in range(size))
+
+    footer, menu, passage = "all rights reserved", prose(40), [prose(30), prose(30)]
+    rows = [(0, footer, "a"), (1, f"{menu}\n{footer}\n{prose(5)}", "a")]
+    rows += [(i, f"{prose(90)}\n{menu}\n{footer}", "a") for i in range(2, 40)]
+    # Every document of this host consists mostly of the passage, and the first has only half of it.
+    rows += [(100, f"{passage[0]}\n{prose(3)}", "b")]
+    rows += [(i, "\n".join([*passage, prose(3)]), "b") for i in range(101, 140)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    cleaned = {r.doc_id: r.text.split("\n") for r in clean_documents(docs).collect()}
+    assert [i for i in cleaned if footer in cleaned[i]] == [2] == [i for i in cleaned if menu in cleaned[i]]
+    assert [[i for i in cleaned if part in cleaned[i]] for part in passage] == [[100], [101]]
+    assert set(cleaned) == {*range(2, 40), 100, 101}
+
+
 def test_viterbi_equals_brute_force():
     rng = np.random.default_rng(7)
     lengths = [3, 0, 6, 1, 5]

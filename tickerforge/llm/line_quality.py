@@ -12,7 +12,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerforge.llm.batches import find_words, mix, text_slices, windows
@@ -43,41 +43,59 @@ def judge_documents(docs: DataFrame, host: str = "source", max_line_percent: flo
     normalised lines to cut), ``removed_words``, ``base_failed`` and ``kept``.
 
     Lines are compared in lower case with single spaces. Documents of a host
-    with equal texts count once, and the first document (smallest ``doc_id``)
-    with a boilerplate line keeps it, so its content is never lost. A null
+    with equal texts count once. One document keeps each boilerplate line, so
+    its content is never lost: the first (smallest ``doc_id``) of those that
+    pass the base rules and cannot be depleted or, if there is none, the first
+    that passes the base rules, which is then not rejected as depleted. A line
+    that no document with it can keep stands in rejected documents only. A null
     text counts as empty and fails; null hosts form one host.
     """
     spark = docs.sparkSession
     ship_package(spark)
+    base_failed = (F.col("n_words") < MIN_WORDS) | (
+        F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT)
     measured = materialize(
         docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
                     F.xxhash64("text").alias("text_key"), "text")
         .mapInArrow(_measure, "doc_id long, host string, text_key long, "
                     + ", ".join(f"{m} long" for m in _MEASURES)
-                    + ", lines array<struct<line: long, words: long>>"),
+                    + ", lines array<struct<line: long, words: long>>")
+        .withColumn("base_failed", base_failed),
         run_path(spark, "measured-documents"))
 
-    lines = measured.select("doc_id", "host", "text_key", F.inline("lines"))
-    counts = lines.groupBy("host", "line").agg(F.countDistinct("text_key").alias("documents"),
-                                               F.min("doc_id").alias("first_id"))
+    lines = measured.select("host", "text_key", F.inline("lines"))
+    counts = lines.groupBy("host", "line").agg(F.countDistinct("text_key").alias("documents"))
     hosts = measured.groupBy("host").agg(F.countDistinct("text_key").alias("host_documents"))
     frequent = (counts.where(F.col("documents") > max_line_documents).join(hosts, "host")
                 .where(F.col("documents") * 100 > F.col("host_documents") * max_line_percent)
-                .select("host", "line", "first_id"))
-    removed = (lines.join(frequent, ["host", "line"]).where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
-               .dropDuplicates(["doc_id", "host", "text_key", "line"])
-               .groupBy("doc_id", "host", "text_key")
-               .agg(F.collect_list("line").alias("removed_lines"), F.sum("words").alias("removed_words")))
-
-    base_failed = (F.col("n_words") < MIN_WORDS) | (
-        F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT)
-    depleted = F.col("removed_words") * 100 > F.col("n_words") * max_removed_percent
-    return (measured.drop("lines").join(removed, ["doc_id", "host", "text_key"], "left")
+                .select("host", "line"))
+
+    def words(found: str) -> Column:
+        return F.aggregate(found, F.lit(0).cast("long"), lambda total, x: total + x["words"])
+
+    def depleted(found: str) -> Column:
+        return words(found) * 100 > F.col("n_words") * max_removed_percent
+
+    document = ["doc_id", "host", "text_key"]
+    marked = materialize(
+        measured.select(*document, "n_words", "base_failed", F.inline("lines")).join(frequent, ["host", "line"])
+        .groupBy(*document, "n_words", "base_failed").agg(F.collect_set(F.struct("line", "words")).alias("found")),
+        run_path(spark, "boilerplate-lines"))
+    keepers = (marked.where(~F.col("base_failed"))
+               .select("host", F.struct(depleted("found").alias("at_risk"), "doc_id", "text_key").alias("place"),
+                       F.inline("found"))
+               .groupBy("host", "line").agg(F.min("place").alias("place"))
+               .groupBy("place.doc_id", "host", "place.text_key").agg(F.collect_list("line").alias("own_lines")))
+    removed = marked.join(keepers, document, "left").select(
+        *document, F.col("own_lines").isNotNull().alias("keeper"),
+        F.filter("found", lambda x: ~F.array_contains(F.coalesce("own_lines", F.array().cast("array<long>")), x["line"]))
+        .alias("removed"))
+    return (measured.drop("lines").join(removed, document, "left")
             .select("doc_id", "text_key", *_MEASURES,
-                    F.coalesce("removed_lines", F.array().cast("array<long>")).alias("removed_lines"),
-                    F.coalesce("removed_words", F.lit(0)).alias("removed_words"),
-                    base_failed.alias("base_failed"))
-            .withColumn("kept", ~F.col("base_failed") & ~depleted))
+                    F.coalesce("removed.line", F.array().cast("array<long>")).alias("removed_lines"),
+                    F.coalesce(words("removed"), F.lit(0)).alias("removed_words"), "base_failed",
+                    (~F.col("base_failed") & (F.coalesce("keeper", F.lit(False)) | ~F.coalesce(depleted("removed"), F.lit(False))))
+                    .alias("kept")))
 
 
 def clean_documents(docs: DataFrame, **limits) -> DataFrame:
