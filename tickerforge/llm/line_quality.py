@@ -23,10 +23,12 @@ SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-# A line is boilerplate in more than this share of its host's documents, and in more than this many.
-MAX_LINE_PERCENT = 2
+# A line is boilerplate in more than this many of its host's documents, or in more than this share of them.
 MAX_LINE_DOCUMENTS = 20
-# A document is depleted if removal takes more than this share of its words.
+MAX_LINE_PERCENT = 10
+# Two documents that share a line may quote each other, so the share counts only from this many on.
+MIN_LINE_DOCUMENTS = 3
+# A document is depleted if lines above the share limit make up more than this share of its words, or if no line is left.
 MAX_REMOVED_PERCENT = 60
 
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_repeat_words", "n_dup_lines"]
@@ -42,6 +44,12 @@ def judge_documents(docs: DataFrame, host: str = "source", max_line_percent: flo
     ``n_repeat_words``, ``n_dup_lines``, ``removed_lines`` (hashes of the
     normalised lines to cut), ``removed_words``, ``base_failed`` and ``kept``.
 
+    A line is boilerplate if more than ``max_line_documents`` documents of its
+    host have it, however large the host is, or if at least three and more than
+    ``max_line_percent`` of them do, however small it is. Both kinds are cut,
+    but only the second kind and the loss of every line deplete a document:
+    in a large host, short clean texts consist of lines of the first kind.
+
     Lines are compared in lower case with single spaces. Documents of a host
     with equal texts count once. One document keeps each boilerplate line, so
     its content is never lost: the first (smallest ``doc_id``) of those that
@@ -66,20 +74,26 @@ def judge_documents(docs: DataFrame, host: str = "source", max_line_percent: flo
     lines = measured.select("host", "text_key", F.inline("lines"))
     counts = lines.groupBy("host", "line").agg(F.countDistinct("text_key").alias("documents"))
     hosts = measured.groupBy("host").agg(F.countDistinct("text_key").alias("host_documents"))
-    frequent = (counts.where(F.col("documents") > max_line_documents).join(hosts, "host")
-                .where(F.col("documents") * 100 > F.col("host_documents") * max_line_percent)
-                .select("host", "line"))
+    many = F.col("documents") > max_line_documents
+    large_share = (F.col("documents") >= MIN_LINE_DOCUMENTS) & (
+        F.col("documents") * 100 > F.col("host_documents") * max_line_percent)
+    frequent = (counts.where(many | (F.col("documents") >= MIN_LINE_DOCUMENTS)).join(hosts, "host")
+                .where(many | large_share).select("host", "line", large_share.alias("typical")))
 
-    def words(found: str) -> Column:
-        return F.aggregate(found, F.lit(0).cast("long"), lambda total, x: total + x["words"])
+    def words(found: str, typical: bool = False) -> Column:
+        return F.aggregate(found, F.lit(0).cast("long"),
+                           lambda total, x: total + F.when(x["typical"] | F.lit(not typical), x["words"]).otherwise(0))
 
     def depleted(found: str) -> Column:
-        return words(found) * 100 > F.col("n_words") * max_removed_percent
+        return (words(found, typical=True) * 100 > F.col("n_words") * max_removed_percent) | (
+            F.size(found) == F.col("n_lines"))
 
     document = ["doc_id", "host", "text_key"]
+    sizes = ["n_words", "n_lines", "base_failed"]
+    measured = measured.withColumn("n_lines", F.size("lines"))
     marked = materialize(
-        measured.select(*document, "n_words", "base_failed", F.inline("lines")).join(frequent, ["host", "line"])
-        .groupBy(*document, "n_words", "base_failed").agg(F.collect_set(F.struct("line", "words")).alias("found")),
+        measured.select(*document, *sizes, F.inline("lines")).join(frequent, ["host", "line"])
+        .groupBy(*document, *sizes).agg(F.collect_set(F.struct("line", "words", "typical")).alias("found")),
         run_path(spark, "boilerplate-lines"))
     keepers = (marked.where(~F.col("base_failed"))
                .select("host", F.struct(depleted("found").alias("at_risk"), "doc_id", "text_key").alias("place"),
