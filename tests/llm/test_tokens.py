@@ -54,6 +54,11 @@ def test_prefix_counts_equal_library(spark, tokenizers):
     for text in TEXTS:
         if text and len(text) < 100:
             assert counter.prefixes(text).tolist() == [count(text[:k]) for k in range(len(text) + 1)]
+    for text in [*filter(None, TEXTS), "天地玄黃宇宙洪荒" * 9, "so  \n   it is   <|endoftext|> and..<|endoftext|><|endoftext|>  no"]:
+        counts = [count(text[:k]) for k in range(min(len(text), 150) + 1)]
+        for budget in range(min(counts[-1], 30)):
+            longest = max(k for k, n in enumerate(counts) if n <= budget)
+            assert counter.longest_prefix(text[:150], budget) == longest, (text[:150], budget)
     for row in count_tokens(_docs(spark), path, budget=10).collect():
         text = TEXTS[row.doc_id] or ""
         assert (row.n_bytes, row.n_tokens, row.over_limit) == (len(text.encode()), count(text), count(text) > 10)

@@ -58,6 +58,7 @@ class PrefixCounter:
         self.matches = automaton.iter
         special = [regex.escape(t["content"]) for t in model["added_tokens"]]
         self.special = regex.compile("|".join(special) or r"(?!)")
+        self.longest_special = max((len(t["content"]) for t in model["added_tokens"]), default=0)
         self.pre_tokens = regex.compile(SPLIT_PATTERN).findall
         self.follows = {}
         self.totals = ChunkCache(lambda piece: self.table(piece.encode())[-1])
@@ -148,15 +149,24 @@ class PrefixCounter:
         return counts
 
     def longest_prefix(self, text: str, budget: int) -> int:
-        """Characters of the longest prefix at a chunk border within ``budget`` tokens."""
-        total = cut = 0
+        """Characters of the longest prefix that has at most ``budget`` tokens."""
+        total = at = 0
+        border = 0, 0
         for start, end, special in self.segments(text):
             for chunk in [text[start:end]] if special else split_chunks(text[start:end]):
+                # Nothing joins a word to the one before it; white space and a cut special token can grow.
+                if not special and chunk[:1] == " " and at and not text[at - 1].isspace():
+                    border = at, total
                 total += 1 if special else self.chunks[chunk]
+                at += len(chunk)
                 if total > budget:
-                    return cut
-                cut += len(chunk)
-        return cut
+                    first, before = border
+                    spaces = WHITE_SPACE.match(text, at)
+                    stop = (spaces.end() if spaces else at) + self.longest_special
+                    return first + int(np.flatnonzero(self.prefixes(text[first:stop]) <= budget - before)[-1])
+                if special:
+                    border = at, total
+        return at
 
 
 def count_tokens(docs: DataFrame, vocabulary_path: str, budget: int = 512) -> DataFrame:
@@ -164,8 +174,8 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, budget: int = 512) -> Da
 
     Returns one row per input row: ``doc_id``, ``n_bytes`` (UTF-8),
     ``n_tokens``, ``over_limit`` (more than ``budget`` tokens) and
-    ``fits_chars``, the characters of the longest prefix of whole words that
-    has at most ``budget`` tokens. A null text counts as empty.
+    ``fits_chars``, the characters of the longest prefix that has at most
+    ``budget`` tokens; it may end inside a word. A null text counts as empty.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(read_file(vocabulary_path))
