@@ -33,6 +33,14 @@ def test_top_products_equal_brute_force(spark):
     assert got[got.query_id == 1000][["vec_id", "score"]].values.tolist() == [[1001, 2 * 512 * 1024]]
 
 
+def test_queries_need_not_be_among_the_vectors(spark):
+    schema = "vec_id long, vector array<double>"
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(30)], schema)
+    queries = spark.createDataFrame([(100 + i, [1000.0 + i, 0.0]) for i in range(20)], schema)
+    got = top_products(vectors, queries, k=3).toPandas()
+    assert got.groupby("query_id").vec_id.apply(list).to_dict() == {100 + i: [29, 28, 27] for i in range(20)}
+
+
 def test_block_spreads_to_aliases_but_not_over_an_allow(spark):
     def canonical(url):
         return f"<head><link rel='canonical' href='{url}'></head>"

@@ -115,12 +115,15 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
     """
     spark = vectors.sparkSession
     ship_package(spark)
+    first = vectors.select("vec_id", "vector").take(SAMPLE_ROWS)
+    sample = pa.table({"vec_id": pa.array([r.vec_id for r in first], pa.int64()),
+                       "vector": pa.array([r.vector for r in first], pa.list_(pa.float64()))})
     blocks = 1 + queries.count() // QUERY_BLOCK
     found = []
     for block in range(blocks):
         # A bounded block: about QUERY_BLOCK vectors.
         asked = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
-        shared = spark.sparkContext.broadcast(_by_dimension(asked, k))
+        shared = spark.sparkContext.broadcast(_by_dimension(asked, sample, k))
         part = vectors.select("vec_id", "vector").mapInArrow(_search(shared, k), "query_id long, vec_id long, score long")
         found.append(materialize(part, run_path(spark, "nearest-vectors")) if blocks > 1 else part)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -141,15 +144,16 @@ def _split(table: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield dimension, rows.column("vec_id").to_numpy().astype(np.int64), _matrix(vectors, dimension)
 
 
-def _by_dimension(asked: pa.Table, k: int) -> dict:
-    """Queries by dimension, with a first k-th score from a sample of them."""
-    result = {}
+def _by_dimension(asked: pa.Table, sample: pa.Table, k: int) -> dict:
+    """Queries by dimension, with a first k-th score from a sample of the vectors."""
+    result, candidates = {}, {dimension: rows for dimension, *rows in _split(sample)}
     for dimension, ids, vectors in _split(asked):
-        sample = TopK(ids, vectors, k, np.full(len(ids), -np.inf))
-        for start in range(0, min(len(ids), SAMPLE_ROWS), LEAF_ROWS):
-            stop = min(start + LEAF_ROWS, SAMPLE_ROWS, len(ids))
-            sample.add(np.arange(len(ids)), ids[start:stop], vectors[start:stop])
-        result[dimension] = ids, vectors, sample.least
+        best = TopK(ids, vectors, k, np.full(len(ids), -np.inf))
+        if dimension in candidates:
+            found, held = candidates[dimension]
+            for start in range(0, len(found), LEAF_ROWS):
+                best.add(np.arange(len(ids)), found[start:start + LEAF_ROWS], held[start:start + LEAF_ROWS])
+        result[dimension] = ids, vectors, best.least
     return result
 
 
