@@ -41,6 +41,14 @@ def test_queries_need_not_be_among_the_vectors(spark):
     assert got.groupby("query_id").vec_id.apply(list).to_dict() == {100 + i: [29, 28, 27] for i in range(20)}
 
 
+def test_repeated_queries_count_once(spark):
+    schema = "vec_id long, vector array<double>"
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(30)], schema)
+    queries = spark.createDataFrame([(5, [5.0, 1.0])] * 3, schema)
+    assert [tuple(r)[:3] for r in top_products(vectors, queries, k=4).orderBy("rank").collect()] == [
+        (5, 1, 29), (5, 2, 28), (5, 3, 27), (5, 4, 26)]
+
+
 def test_block_spreads_to_aliases_but_not_over_an_allow(spark):
     def canonical(url):
         return f"<head><link rel='canonical' href='{url}'></head>"

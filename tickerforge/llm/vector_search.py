@@ -110,7 +110,9 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
 
     Both tables have ``vec_id`` and ``vector`` with whole numbers; products
     are exact below 2**53. A query is compared with vectors of its own
-    dimension, except those with its id. Returns ``query_id``, ``rank`` from
+    dimension, except those with its id. Repeated query rows count once; of
+    different vectors with one id, the smallest is asked. The ids of
+    ``vectors`` must be unique. Returns ``query_id``, ``rank`` from
     1, ``vec_id`` and ``score``; ties go to the smaller id.
     """
     spark = vectors.sparkSession
@@ -118,6 +120,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
     first = vectors.select("vec_id", "vector").take(SAMPLE_ROWS)
     sample = pa.table({"vec_id": pa.array([r.vec_id for r in first], pa.int64()),
                        "vector": pa.array([r.vector for r in first], pa.list_(pa.float64()))})
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     blocks = 1 + queries.count() // QUERY_BLOCK
     found = []
     for block in range(blocks):
