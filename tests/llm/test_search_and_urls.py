@@ -8,7 +8,7 @@ from tickerforge.llm.jaccard_join import near_duplicate_groups
 from tickerforge.llm.language_spans import identify_languages, train_language_model
 from tickerforge.llm.line_quality import clean_documents, judge_documents
 from tickerforge.llm.packing import pack_documents
-from tickerforge.llm.redirects import judge_pages
+from tickerforge.llm.redirects import judge_pages, page_links
 from tickerforge.llm.sharding import assign_shards
 from tickerforge.llm.toxicity import learn_toxicity, score_toxicity
 from tickerforge.llm.vector_search import quantise, top_products
@@ -66,6 +66,22 @@ def test_block_spreads_to_aliases_but_not_over_an_allow(spark):
     assert (got[2].rule, got[6].host, got[6].path) == (None, "", "")
 
 
+def test_relative_link_targets(spark):
+    """Made-up pages; targets are resolved as a browser does."""
+    page = "http://a.com/b/c/d?q"
+    targets = {"next.html": "http://a.com/b/c/next.html", "?id=2": "http://a.com/b/c/d?id=2", "../x": "http://a.com/b/x",
+               "./": "http://a.com/b/c/", "..": "http://a.com/b/", "../../../g?y=../z": "http://a.com/g?y=../z",
+               "/e/../f": "http://a.com/f", "//b.org/x": "http://b.org/x", "https://b.org": "https://b.org", "#top": page}
+    pages = [(i, page, f'<link rel="canonical" href="{t}">') for i, t in enumerate(targets)]
+    pages.append((99, "http://a.com", '<meta http-equiv="refresh" content="0; url=next.html">'))
+    found = page_links(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert sorted(r.target for r in found) == sorted([*targets.values(), "http://a.com/next.html"])
+    pages = [(1, "http://a.com/b/old", '<link rel="canonical" href="../bad/x">'), (2, "http://a.com/bad/x", "")]
+    judged = judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"),
+                         spark.createDataFrame([("a.com/bad/", "block")], "rule string, verdict string"))
+    assert {r.page_id: r.verdict for r in judged.collect()} == {1: "block", 2: "block"}
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None, 1.0, 2)] * 2 + [(1, "a b", "x", None, None, None)] * 2])
 def test_empty_and_repeated_rows_with_clashing_columns(spark, tokenizers, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, score double, shard int")

@@ -36,15 +36,37 @@ def address(url: Column) -> Column:
     return F.when(url_host(url) != "", F.concat(url_host(url), url_path(url), query))
 
 
+def without_dots(path: Column) -> Column:
+    """An absolute path with its ``.`` and ``..`` parts resolved."""
+    parts = F.split(F.substring(path, 2, 1_000_000_000), "/")
+    held = F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: F.when(part == ".", done)
+                       .when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+                       .otherwise(F.concat(done, F.array(part))))
+    folder = F.element_at(parts, -1).isin(".", "..") & (F.size(held) > 0)
+    return F.concat(F.lit("/"), F.array_join(held, "/"), F.when(folder, "/").otherwise(""))
+
+
+def resolve(source: Column, target: Column) -> Column:
+    """The full URL of a link ``target`` in the page at ``source``."""
+    scheme, path = F.regexp_extract(source, r"^(.*?):", 1), url_path(source)
+    site = F.concat(scheme, F.lit("://"), url_host(source))
+    own, rest = F.regexp_extract(target, r"^[^?#]*", 0), F.regexp_extract(target, r"^[^?#]*(.*)", 1)
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, r"(?s)^.*/", 0))
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
+            .when(target.startswith("/"), F.concat(site, without_dots(own), rest))
+            .when(target.startswith("?"), F.concat(site, path, target))
+            .when(target.startswith("#"), source)
+            .otherwise(F.concat(site, without_dots(F.concat(folder, own)), rest)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Canonical links and page redirects as pairs of URLs ``source``, ``target``."""
     targets = F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1))
     found = pages.where("url is not null and html is not null").select(
         F.col("url").alias("source"), F.explode(targets).alias("target")).where("target <> ''")
-    target, scheme = F.replace("target", F.lit("&amp;"), F.lit("&")), F.regexp_extract("source", r"^(.*?):", 1)
-    return found.select("source", F.when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
-                        .when(target.startswith("/"), F.concat(scheme, F.lit("://"), url_host(F.col("source")), target))
-                        .otherwise(target).alias("target"))
+    target = F.replace("target", F.lit("&amp;"), F.lit("&"))
+    return found.select("source", resolve(F.col("source"), target).alias("target"))
 
 
 def match_rules(urls: DataFrame, key: str, rules: DataFrame) -> DataFrame:
