@@ -7,6 +7,7 @@ repeat often, so each different chunk is encoded once per worker.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Callable, Iterable
 
@@ -59,3 +60,17 @@ def read_file(path: str) -> bytes:
     """A vocabulary file, read once on the driver and sent to the workers."""
     with open(path, "rb") as file:
         return file.read()
+
+
+_BUILT: dict[Callable, tuple[bytes, object]] = {}
+
+
+def kept_in_worker(build: Callable, content: bytes):
+    """``build(content)``, kept with its caches for later tasks of this Python worker.
+
+    Only the latest result of each function is kept.
+    """
+    digest = hashlib.sha256(content).digest()
+    if _BUILT.get(build, (None,))[0] != digest:
+        _BUILT[build] = digest, build(content)
+    return _BUILT[build][1]

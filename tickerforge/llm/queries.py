@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerforge.llm import (byte_bpe, jaccard_join, language_spans, line_quality, packing, prefix_counts,
-                             redirects, sharding, toxicity, vector_search)
+from tickerforge.llm import (alignment, byte_bpe, collocations, jaccard_join, language_spans, line_quality, packing,
+                             prefix_counts, redirects, sharding, toxicity, vector_search)
+from tickerforge.session import materialize, run_path
 from tickerforge.sources.tables import table_path
 
 SHARDS = 40
@@ -91,3 +92,18 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of every document and whether it is kept."""
     return line_quality.judge_documents(_documents(spark, folder))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most closely tied phrases of each language, of at least 100 occurrences."""
+    return collocations.mine_collocations(_documents(spark, folder), threshold=100, longest=5, top=2000)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers match in every document."""
+    aligned = alignment.align_tokens(_documents(spark, folder), tokenizer_file("byte_bpe_50k.json"),
+                                     tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    stored = materialize(aligned.withColumn("groups_sha256", digest).drop("groups"), run_path(spark, "token-links"))
+    return alignment.score_links(stored).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
