@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -38,7 +39,7 @@ class Side:
         self.encode, self.spelled = encode, spelled
         self.lengths = np.array([len(b) for b in spelled], np.int64)
         # The decimal id with the comma, bar or semicolon that may follow it.
-        self.names = [f"{i}{mark}" for mark in ",|;" for i in range(len(spelled))]
+        self.names = np.array([f"{i}{mark}" for mark in ",|;" for i in range(len(spelled))], object)
 
 
 def byte_level_side(content: bytes) -> Side:
@@ -75,7 +76,7 @@ def piece_side(content: bytes) -> Side:
 def _tokens(side: Side, ids: list[list[int]], base: np.ndarray) -> pd.DataFrame:
     """The tokens of several texts with their byte ranges; text t starts at ``base[t]``."""
     count = np.array([len(found) for found in ids], np.int64)
-    flat = np.fromiter((i for found in ids for i in found), np.int64, int(count.sum()))
+    flat = np.fromiter(chain.from_iterable(ids), np.int64, int(count.sum()))
     length = side.lengths[flat]
     text = np.repeat(np.arange(len(ids)), count)
     end = np.cumsum(length)
@@ -107,33 +108,30 @@ def _group_texts(a: pd.DataFrame, b: pd.DataFrame, last_a: np.ndarray, last_b: n
     marks_a[last_a], marks_b[last_b] = 1, 2
     names = np.empty(len(a) + len(b), object)
     for place, marks, ids, side in ((place_a, marks_a, a["id"], sides[0]), (place_b, marks_b, b["id"], sides[1])):
-        names[place] = np.array(side.names, object)[marks * len(side.spelled) + ids.to_numpy()]
+        names[place] = side.names[marks * len(side.spelled) + ids.to_numpy()]
     borders = np.searchsorted(a["text"], np.arange(texts + 1)) + np.searchsorted(b["text"], np.arange(texts + 1))
     return ["".join(names[start:end])[:-1] for start, end in zip(borders[:-1], borders[1:])]
 
 
 def _align(texts: list[str | None], sides: tuple[Side, Side]) -> list[tuple]:
-    """Rows (n_a, n_b, n_groups, n_overlaps, groups, linked_a, linked_b) of several texts."""
+    """Rows (n_a, n_b, n_groups, n_overlaps, groups, links) of several texts."""
     full = [f" {text}".encode() if text else b"" for text in texts]
-    ids = []
-    for side in sides:
-        ids.append(side.encode([text or "" for text in texts]))
-    usable = [bool(raw) and all(b"".join(map(side.spelled.__getitem__, found[t])) == raw for side, found in zip(sides, ids))
-              for t, raw in enumerate(full)]
+    ids = [side.encode([text or "" for text in texts]) for side in sides]
+    # Byte-level ranks spell every text; a model may replace characters.
+    spelled = sides[1].spelled.__getitem__
+    usable = [bool(raw) and b"".join(map(spelled, found)) == raw for raw, found in zip(full, ids[1])]
     base = np.cumsum([0, *map(len, full)])[:-1]
-    a, b = (_tokens(side, [row if ok else [] for row, ok in zip(found, usable)], base) for side, found in zip(sides, ids))
+    a, b = (_tokens(side, [row if ok else () for row, ok in zip(found, usable)], base) for side, found in zip(sides, ids))
     pair_a, pair_b = overlaps(a, b)
     together = a["end"].to_numpy()[pair_a] == b["end"].to_numpy()[pair_b]
     last_a, last_b = np.sort(pair_a[together]), np.sort(pair_b[together])
     groups = _group_texts(a, b, last_a, last_b, sides, len(texts))
-    columns = []
-    for frame, last in ((a, last_a), (b, last_b)):
-        borders = np.searchsorted(frame["text"].to_numpy()[last], np.arange(len(texts) + 1))
-        linked = frame["id"].to_numpy()[last].astype(np.int32)
-        columns.append([linked[start:end] for start, end in zip(borders[:-1], borders[1:])])
+    linked = np.stack([a["id"].to_numpy(np.int32)[last_a], b["id"].to_numpy(np.int32)[last_b]], axis=1)
+    borders = np.searchsorted(a["text"].to_numpy()[last_a], np.arange(len(texts) + 1))
+    links = [linked[start:end].tobytes() for start, end in zip(borders[:-1], borders[1:])]
     counts = [np.bincount(values, minlength=len(texts)) for values in
               (a["text"], b["text"], a["text"].to_numpy()[last_a], a["text"].to_numpy()[pair_a])]
-    return list(zip(*counts, groups, *columns))
+    return list(zip(*counts, groups, links))
 
 
 def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str) -> DataFrame:
@@ -141,14 +139,14 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str) -> Data
 
     Returns one row per input row: ``doc_id``, the numbers of tokens ``n_a``
     and ``n_b``, of groups and of overlaps, ``groups`` as ``a1,a2|b1;a3|b2``
-    with the ids in order, and the ids of linked tokens in ``linked_a`` and
-    ``linked_b``. A text that is null or empty, or that either side does not
-    spell byte by byte, has no tokens.
+    with the ids in order, and ``links``: the A and B ids of all linked
+    tokens in turn, as 32-bit numbers. A text that is null or empty, or that
+    either side does not spell byte by byte, has no tokens.
     """
     ship_package(docs.sparkSession)
     files = docs.sparkSession.sparkContext.broadcast((read_file(byte_level_path), read_file(piece_path)))
-    names = ["doc_id", "n_a", "n_b", "n_groups", "n_overlaps", "groups", "linked_a", "linked_b"]
-    kinds = [*[pa.int64()] * 5, pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32())]
+    names = ["doc_id", "n_a", "n_b", "n_groups", "n_overlaps", "groups", "links"]
+    kinds = [*[pa.int64()] * 5, pa.string(), pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = kept_in_worker(byte_level_side, files.value[0]), kept_in_worker(piece_side, files.value[1])
@@ -161,27 +159,27 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str) -> Data
                     [batch.column("doc_id")[part].cast(pa.int64()), *map(pa.array, zip(*found), kinds[1:])], names)
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_a long, n_b long, n_groups long, n_overlaps long, groups string, "
-             "linked_a array<int>, linked_b array<int>")
+        run, "doc_id long, n_a long, n_b long, n_groups long, n_overlaps long, groups string, links binary")
 
 
-def _pairs(batch: pa.RecordBatch) -> np.ndarray:
-    """The linked ids of a batch, both in one number."""
-    a, b = (batch.column(name).flatten().to_numpy().astype(np.int64) for name in ("linked_a", "linked_b"))
-    return a << 32 | b
+def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The linked ids of a batch, both in one number, and how many each text has."""
+    links = batch.column("links").to_pylist()
+    ids = np.frombuffer(b"".join(links), np.int32).astype(np.int64).reshape(-1, 2)
+    return ids[:, 0] << 32 | ids[:, 1], np.array([len(found) // 8 for found in links], np.int64)
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
     """How often each pair of ids is linked in the whole corpus: ``a``, ``b``, ``links``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = np.sort(_pairs(batch))
+            pairs = np.sort(_pairs(batch)[0])
             new = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]][:len(pairs)])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(pairs[new] >> 32), pa.array(pairs[new] & 0xFFFFFFFF), pa.array(np.diff(np.r_[new, len(pairs)]))],
                 ["a", "b", "links"])
 
-    counted = aligned.select("linked_a", "linked_b").mapInArrow(run, "a long, b long, links long")
+    counted = aligned.select("links").mapInArrow(run, "a long, b long, links long")
     return counted.groupBy("a", "b").agg(F.sum("links").alias("links"))
 
 
@@ -189,7 +187,7 @@ def score_links(aligned: DataFrame) -> DataFrame:
     """Judge every text's links by how usual they are in the whole corpus.
 
     Takes a stored result of ``align_tokens``, as it is read twice. Replaces
-    the linked ids by ``n_links``, by ``n_best``, the links that are the most
+    ``links`` by ``n_links``, by ``n_best``, the links that are the most
     frequent of their B token, ties included, and by ``count_sum``, the sum of
     their corpus counts.
     """
@@ -198,13 +196,13 @@ def score_links(aligned: DataFrame) -> DataFrame:
     best = counts["links"] == counts.groupby("b")["links"].transform("max")
     table = aligned.sparkSession.sparkContext.broadcast(
         (counts["a"].to_numpy(np.int64) << 32 | counts["b"].to_numpy(np.int64), counts["links"].to_numpy(np.int64), best.to_numpy(bool)))
-    others = [name for name in aligned.columns if name not in ("linked_a", "linked_b")]
+    others = [name for name in aligned.columns if name != "links"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, links, best = table.value
         for batch in batches:
-            at = np.searchsorted(pairs, _pairs(batch))
-            n_links = batch.column("linked_a").value_lengths().to_numpy().astype(np.int64)
+            found, n_links = _pairs(batch)
+            at = np.searchsorted(pairs, found)
             ends = np.cumsum(n_links)
             sums = [np.diff(np.r_[0, np.cumsum(values[at], dtype=np.int64)][np.r_[0, ends]]) for values in (best, links)]
             yield pa.RecordBatch.from_arrays([*map(batch.column, others), pa.array(n_links), *map(pa.array, sums)],

@@ -31,6 +31,8 @@ from tickerforge.session import materialize, run_path, ship_package
 # Counters of one summary, and occurrences that a task collects before it sends them on.
 COUNTERS = 1 << 19
 FLUSH = 6_000_000
+# Parts into which the phrases of one language are dealt where they need its number of words.
+SHARES = 64
 
 _KIND = np.zeros(256, np.int8)
 _KIND[[0x20, 0x09]] = 1
@@ -302,7 +304,8 @@ def mine_collocations(docs: DataFrame, threshold: int = 100, longest: int = 5, t
         "lang", "phrase", "a", "k", _part(1, F.col("k")).alias("left"), _part(F.col("k") + 1, F.col("size")).alias("right"))
     cuts = (cuts.join(phrases.select("lang", F.col("phrase").alias("left"), F.col("f").alias("l")), ["lang", "left"])
             .join(phrases.select("lang", F.col("phrase").alias("right"), F.col("f").alias("r")), ["lang", "right"])
-            .join(totals, "lang"))
+            .withColumn("share", F.pmod(F.hash("phrase"), F.lit(SHARES)))
+            .join(totals.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))), ["lang", "share"]))
     # Decimals, as the products outgrow 64 bits; DIV rounds down exactly.
     score = F.expr("(CAST(1000 * a AS DECIMAL(19)) * CAST(n AS DECIMAL(19))) "
                    "DIV (CAST(l AS DECIMAL(19)) * CAST(r AS DECIMAL(19)))")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerforge.llm import (alignment, byte_bpe, collocations, jaccard_join, language_spans, line_quality, packing,
-                             prefix_counts, redirects, sharding, toxicity, vector_search)
+                             personal_data, prefix_counts, redirects, sharding, toxicity, vector_search)
 from tickerforge.session import materialize, run_path
 from tickerforge.sources.tables import table_path
 
@@ -107,3 +107,11 @@ def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     stored = materialize(aligned.withColumn("groups_sha256", digest).drop("groups"), run_path(spark, "token-links"))
     return alignment.score_links(stored).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document, by strict rules and by a model learned from them."""
+    docs = _documents(spark, folder)
+    found = personal_data.find_personal_data(docs, personal_data.learn_personal_data(docs))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
+                        F.sha2(F.col("strict_spans").cast("binary"), 256).alias("base_sha256"), "spans")
