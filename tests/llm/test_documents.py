@@ -130,17 +130,17 @@ def test_a_kept_document_has_every_boilerplate_line(spark):
 
 
 def test_boilerplate_in_large_and_small_hosts(spark):
-    """Made-up documents: 21 of 3000 share a line, 3 of 6 do, and 2 of 6 or 20 of 3000 may."""
+    """Made-up documents: 21 of 3000 share a long line, 3 of 6 any line; 2 of 6, 20 of 3000 or 99 with a short one may."""
     def text(i, *lines):
         return "\n".join([" ".join(f"w{i}x{k}" for k in range(30)), *lines])
 
-    rows = [(i, text(i, *["licence"] * (i < 21), *["greeting"] * (i < 20)), "large") for i in range(3000)]
+    rows = [(i, text(i, *["Licensed for any use."] * (i < 21), *["You are welcome here."] * (i < 20), *["so it is"] * (i < 99)), "large") for i in range(3000)]
     notice = " ".join(f"n{k}" for k in range(60))
     rows += [(i, text(i, notice), "large") for i in range(3000, 3030)] + [(3030, notice, "large")]
     rows += [(i, text(i, *["footer"] * (i < 5003), *["quotation"] * (i < 5002)), "small") for i in range(5000, 5006)]
     cleaned = {r.doc_id: r.text.split("\n") for r in clean_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
-    found = {line: [i for i in sorted(cleaned) if line in cleaned[i]] for line in ("licence", "greeting", "footer", "quotation")}
-    assert found == {"licence": [0], "greeting": [*range(20)], "footer": [5000], "quotation": [5000, 5001]}
+    found = {line: [i for i in sorted(cleaned) if line in cleaned[i]] for line in ("Licensed for any use.", "You are welcome here.", "so it is", "footer", "quotation")}
+    assert found == {"Licensed for any use.": [0], "You are welcome here.": [*range(20)], "so it is": [*range(99)], "footer": [5000], "quotation": [5000, 5001]}
     assert cleaned[3029] == [text(3029)]
     assert {i for i, *_ in rows} - set(cleaned) == {3030}, "only the text without a line of its own is rejected"
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerforge.llm.batches import text_slices
+from tickerforge.llm.numbering import in_share
 from tickerforge.session import ship_package
 
 GRAMS = 1 << 16
@@ -79,15 +80,19 @@ def train_language_model(docs: DataFrame, max_documents: int = 20_000) -> Langua
     """Learn trigram scores from ``text`` and the non-null ``lang``.
 
     At most about ``max_documents`` rows are used, chosen by a hash of
-    ``doc_id``. Without labelled rows the model knows no language.
+    ``doc_id``. Without labelled rows the model knows no language; an empty
+    sample of existing ones is an error.
     """
     ship_package(docs.sparkSession)
     labelled = docs.where("lang is not null and text is not null")
-    share = min(1.0, max_documents / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    n_labelled = labelled.count()
+    share = min(1.0, max_documents / max(1, n_labelled))
+    sample = labelled.where(in_share("doc_id", share))
     counted = (sample.select("lang", "text").mapInArrow(_count_grams, "lang string, gram int, script int, n long")
                .groupBy("lang", "gram", "script").agg(F.sum("n").alias("n")).toArrow())
     languages = sorted(set(counted.column("lang").to_pylist()))
+    if not languages and n_labelled and sample.isEmpty():
+        raise ValueError(f"no document was chosen out of {n_labelled} labelled ones")
     language = np.array([languages.index(x) for x in counted.column("lang").to_pylist()], int)
     n = counted.column("n").to_numpy()
     counts, scripts = np.zeros((GRAMS, len(languages))), np.zeros((len(SCRIPT_NAMES), len(languages)))

@@ -25,6 +25,8 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 # A line is boilerplate in more than this many of its host's documents, or in more than this share of them.
 MAX_LINE_DOCUMENTS = 20
+# Shorter lines repeat by chance where a host has many documents, so only their share counts.
+MIN_LINE_CHARACTERS = 16
 MAX_LINE_PERCENT = 10
 # Two documents that share a line may quote each other, so the share counts only from this many on.
 MIN_LINE_DOCUMENTS = 3
@@ -44,8 +46,9 @@ def judge_documents(docs: DataFrame, host: str = "source", max_line_percent: flo
     ``n_repeat_words``, ``n_dup_lines``, ``removed_lines`` (hashes of the
     normalised lines to cut), ``removed_words``, ``base_failed`` and ``kept``.
 
-    A line is boilerplate if more than ``max_line_documents`` documents of its
-    host have it, however large the host is, or if at least three and more than
+    A line is boilerplate if it is long enough not to repeat by chance and
+    more than ``max_line_documents`` documents of its host have it, however
+    large the host is. Any line is, if at least three and more than
     ``max_line_percent`` of them do, however small it is. Both kinds are cut,
     but only the second kind and the loss of every line deplete a document:
     in a large host, short clean texts consist of lines of the first kind.
@@ -67,14 +70,15 @@ def judge_documents(docs: DataFrame, host: str = "source", max_line_percent: flo
                     F.xxhash64("text").alias("text_key"), "text")
         .mapInArrow(_measure, "doc_id long, host string, text_key long, "
                     + ", ".join(f"{m} long" for m in _MEASURES)
-                    + ", lines array<struct<line: long, words: long>>")
+                    + ", lines array<struct<line: long, words: long, long_line: boolean>>")
         .withColumn("base_failed", base_failed),
         run_path(spark, "measured-documents"))
 
     lines = measured.select("host", "text_key", F.inline("lines"))
-    counts = lines.groupBy("host", "line").agg(F.countDistinct("text_key").alias("documents"))
+    counts = lines.groupBy("host", "line").agg(F.countDistinct("text_key").alias("documents"),
+                                               F.first("long_line").alias("long_line"))
     hosts = measured.groupBy("host").agg(F.countDistinct("text_key").alias("host_documents"))
-    many = F.col("documents") > max_line_documents
+    many = F.col("long_line") & (F.col("documents") > max_line_documents)
     large_share = (F.col("documents") >= MIN_LINE_DOCUMENTS) & (
         F.col("documents") * 100 > F.col("host_documents") * max_line_percent)
     frequent = (counts.where(many | (F.col("documents") >= MIN_LINE_DOCUMENTS)).join(hosts, "host")
@@ -119,11 +123,12 @@ def clean_documents(docs: DataFrame, **limits) -> DataFrame:
     brought up to date. ``limits`` are those of ``judge_documents``.
     """
     verdicts = (judge_documents(docs, **limits).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("removed_lines").alias("_removed"))
-        .dropDuplicates(["_id", "_key"]))
-    kept = docs.join(verdicts, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")))
-    schema = docs.select("*", F.array().cast("array<long>").alias("_removed")).schema
-    cut = kept.select(*docs.columns, "_removed").mapInArrow(_cut_lines, schema).drop("_removed")
+        F.struct("doc_id", "text_key").alias("key"), "removed_lines").dropDuplicates(["key"]))
+    # The input travels as one column, so that none of its names can clash.
+    rows = docs.select(F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("row"),
+                       F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("key"))
+    kept = rows.join(verdicts, "key").select("row", "removed_lines")
+    cut = kept.mapInArrow(_cut_lines, kept.select("row").schema).select("row.*")
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
         if "n_chars" in docs.columns else cut
 
@@ -145,14 +150,15 @@ def _measure(batches):
             repeated_lines.append(len(with_words) - len(different))
             found = {}
             for line in with_words:
-                key = line_hash(line)
-                found[key] = found.get(key, 0) + len(line.split())
-            lines.append([{"line": k, "words": n} for k, n in found.items()])
+                key, words = line_hash(line), line.split()
+                long_line = sum(map(len, words)) + len(words) > MIN_LINE_CHARACTERS
+                found[key] = found.get(key, (0,))[0] + len(words), long_line
+            lines.append([{"line": k, "words": n, "long_line": long} for k, (n, long) in found.items()])
         columns = dict(zip(_MEASURES, counts or [[]] * 4)) | {"n_dup_lines": repeated_lines}
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").cast(pa.int64()), batch.column("host"), batch.column("text_key"),
              *(pa.array(columns[m], pa.int64()) for m in _MEASURES),
-             pa.array(lines, pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64())])))],
+             pa.array(lines, pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64()), ("long_line", pa.bool_())])))],
             ["doc_id", "host", "text_key", *_MEASURES, "lines"])
 
 
@@ -182,10 +188,12 @@ def _count(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def _cut_lines(batches):
     for batch in batches:
-        texts = batch.column("text").to_pylist()
-        for row, removed in enumerate(batch.column("_removed").to_pylist()):
+        rows = pa.RecordBatch.from_struct_array(batch.column("row"))
+        texts = rows.column("text").to_pylist()
+        for row, removed in enumerate(batch.column("removed_lines").to_pylist()):
             if removed:
                 cut = set(removed)
                 texts[row] = "\n".join(x for x in texts[row].split("\n") if not WORD.search(x) or line_hash(x) not in cut)
-        at = batch.schema.get_field_index("text")
-        yield batch.set_column(at, "text", pa.array(texts, batch.schema.field(at).type))
+        at = rows.schema.get_field_index("text")
+        rows = rows.set_column(at, rows.schema.field(at), pa.array(texts, rows.schema.field(at).type))
+        yield pa.RecordBatch.from_arrays([rows.to_struct_array()], ["row"])

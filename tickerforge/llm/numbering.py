@@ -1,14 +1,22 @@
-"""Gapless row numbers inside groups of any size."""
+"""Gapless row numbers inside groups of any size, and samples by key."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows that one sorted bucket should hold on average.
 BUCKET_ROWS = 100_000
 
 
+def in_share(key: str, share: float) -> Column:
+    """Whether a key belongs to a fixed share (0 to 1) of all keys.
+
+    Compares the whole hash, so a share of a billionth still finds rows.
+    """
+    return F.xxhash64(key, F.lit(13)) / F.lit(2.0 ** 64) + 0.5 < share
+
+
 def number_within(rows: DataFrame, group: str, key: str, name: str) -> DataFrame:
     """Add column ``name``: 0, 1, 2, ... without gaps inside each ``group``.
 

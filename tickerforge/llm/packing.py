@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerforge.llm.chunks import ChunkCache, read_file
+from tickerforge.llm.chunks import ChunkCache, kept_in_worker, read_file
 from tickerforge.llm.numbering import number_within
 from tickerforge.session import materialize, run_path, ship_package
 
@@ -116,7 +116,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
 
 def _cut(shared, capacity: int, end_id: int, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_ids = word_encoder(shared.value)
+        word_ids = kept_in_worker(word_encoder, shared.value)
         end = np.array([end_id], np.uint32).tobytes()
         for batch in batches:
             rows = []

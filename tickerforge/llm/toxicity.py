@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerforge.llm.numbering import in_share
 from tickerforge.session import materialize, run_path, ship_package
 
 # Function words of English, German, French and Spanish.
@@ -89,7 +90,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 10_0
     ship_package(docs.sparkSession)
     known = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
     share = min(1.0, max_documents / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = known.where(in_share("doc_id", share))
     sample = materialize(docs.select("doc_id", "text").join(chosen, "doc_id"),
                          run_path(docs.sparkSession, "labelled-texts"))
     insults = learn_insults(sample)
