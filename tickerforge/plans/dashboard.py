@@ -16,6 +16,7 @@ from tickerforge.operators.returns import (
     complete_signal_rows,
     rolling_signal_features,
 )
+from tickerforge.operators.risk import minimum_risk_weights
 from tickerforge.plans.panel import CURATED_PRICES_SQL, curated_prices
 from tickerforge.sources.tables import read_signal_requests
 
@@ -64,6 +65,14 @@ def basket_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket_answers(requests_once(spark, data_dir), curated_prices(spark, data_dir))
 
 
+def minimum_risk_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long-only weights of each basket request's tickers that would have
+    had the lowest volatility over its range."""
+    baskets = requests_once(spark, data_dir).where(F.col("form") == "basket")
+    return minimum_risk_weights(R.request_members(baskets), R.request_ranges(baskets),
+                                curated_prices(spark, data_dir))
+
+
 def history_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """(request_id, ticker, start, end) of every request with a valid range:
     distinct typed members for baskets and signals, the index for charts."""

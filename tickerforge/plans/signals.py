@@ -36,13 +36,17 @@ def signal_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return feats.join(rets.select("ticker", "date", "label"), ["ticker", "date"])
 
 
+def fit_signal_model(rows: DataFrame, classes: list[str]) -> EnsembleModel:
+    """Fit scaling and ensemble on ``rows``, which have the labels ``classes``."""
+    scaling = fit_scaling(rows, SIGNAL_FEATURES)
+    data = scaling.transform(rows).withColumn("label_encoded", encode(classes))
+    return fit_ensemble(data, SCALED_SIGNAL_FEATURES, "label_encoded", classes, scaling=scaling)
+
+
 def train_signal_model(spark: SparkSession, data_dir: str, path: str) -> EnsembleModel:
     """Fit and save the signal bundle at ``path``."""
     rows = signal_training_rows(spark, data_dir).cache()
-    scaling = fit_scaling(rows, SIGNAL_FEATURES)
-    classes = fit_label_codes(rows)
-    data = scaling.transform(rows).withColumn("label_encoded", encode(classes))
-    model = fit_ensemble(data, SCALED_SIGNAL_FEATURES, "label_encoded", classes, scaling=scaling)
+    model = fit_signal_model(rows, fit_label_codes(rows))
     rows.unpersist()
     model.save(spark, path)
     return model
