@@ -1,7 +1,10 @@
 """Plan-shape guards: the properties that keep the jobs sound at scale."""
 
+import datetime as dt
+
 from tests.helpers import same_rows, spark_rows
 from tickerforge.operators.curation import latest_bars
+from tickerforge.operators.requests import bars_in_ranges
 from tickerforge.plans import analytics, panel
 from tickerforge.sources.tables import read_prices
 
@@ -17,6 +20,17 @@ def test_curation_combines_before_the_shuffle(spark, small_dir):
     assert plan.count("Exchange") == 1
 
 
+def test_request_queries_skip_quarters_and_tickers(spark, small_dir):
+    asked = spark.createDataFrame([(1, "^EQX", dt.date(2015, 2, 3), dt.date(2015, 4, 1))],
+                                  "request_id long, ticker string, start date, end date").where("ticker = '^EQX'")
+    bars = bars_in_ranges(asked, panel.price_history(spark, small_dir), ["close"])
+    scan = next(line for line in physical_plan(bars).splitlines() if "quarter#" in line and "FileScan" in line)
+    assert ">= 2015-01-01)" in scan and "<= 2015-01-01)" in scan
+    assert "EqualTo(symbol,^EQX)" in scan
+    dates = [r.date for r in bars.collect()]
+    assert min(dates) == dt.date(2015, 2, 3) and max(dates) == dt.date(2015, 3, 31)
+
+
 def test_top_k_limits_each_day_before_the_shuffle(spark, small_dir):
     plan = physical_plan(analytics.top_3m_returns(spark, small_dir))
     assert plan.count("WindowGroupLimit") == 2

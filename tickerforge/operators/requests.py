@@ -66,14 +66,21 @@ def bars_in_ranges(members: DataFrame, curated: DataFrame,
     request with a ticker's whole history, and a hot ticker shared by many
     requests spreads over its months instead of one join key. Invalid ranges
     expand to nothing.
+
+    Where ``curated`` is stored in folders by ``quarter``, those that no range
+    touches are not read.
     """
-    columns = columns or [c for c in curated.columns if c not in ("symbol", "date")]
+    columns = columns or [c for c in curated.columns if c not in ("symbol", "date", "quarter")]
     month_seq = F.sequence(F.trunc("start", "MM"), F.trunc(F.date_sub("end", 1), "MM"),
                            F.expr("INTERVAL 1 MONTH"))
     expanded = (members.where(F.col("start") < F.col("end"))
                 .withColumn("_month", F.explode(month_seq)))
     bars = curated.select(F.col("symbol").alias("ticker"), "date",
                           F.trunc("date", "MM").alias("_month"), *columns)
+    if "quarter" in curated.columns:
+        touched = members.where(F.col("start") < F.col("end")).agg(
+            F.trunc(F.min("start"), "quarter"), F.trunc(F.date_sub(F.max("end"), 1), "quarter")).first()
+        bars = bars.where(F.col("quarter").between(*touched))
     joined = expanded.join(bars, ["ticker", "_month"])
     return joined.where((F.col("date") >= F.col("start")) & (F.col("date") < F.col("end"))).drop(
         "_month")

@@ -17,7 +17,7 @@ from tickerforge.operators.returns import (
     rolling_signal_features,
 )
 from tickerforge.operators.risk import minimum_risk_weights
-from tickerforge.plans.panel import CURATED_PRICES_SQL, curated_prices
+from tickerforge.plans.panel import CURATED_PRICES_SQL, curated_prices, price_history
 from tickerforge.sources.tables import read_signal_requests
 
 HISTORY_COLUMNS = ["open", "high", "low", "close", "adj_close", "volume"]
@@ -50,7 +50,7 @@ def _ranges_of(spark: SparkSession, data_dir: str, form: str) -> DataFrame:
 def index_close_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closes of the market index over each index request's range."""
     ranges = _ranges_of(spark, data_dir, "index").withColumn("ticker", F.lit(R.INDEX_TICKER))
-    bars = R.bars_in_ranges(ranges, curated_prices(spark, data_dir), ["close"])
+    bars = R.bars_in_ranges(ranges, price_history(spark, data_dir), ["close"])
     return bars.select("request_id", "date", "close")
 
 
@@ -62,7 +62,7 @@ def basket_answers(requests: DataFrame, curated: DataFrame) -> DataFrame:
 
 def basket_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summed close of each basket request's members on the first member's dates."""
-    return basket_answers(requests_once(spark, data_dir), curated_prices(spark, data_dir))
+    return basket_answers(requests_once(spark, data_dir), price_history(spark, data_dir))
 
 
 def minimum_risk_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def minimum_risk_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     had the lowest volatility over its range."""
     baskets = requests_once(spark, data_dir).where(F.col("form") == "basket")
     return minimum_risk_weights(R.request_members(baskets), R.request_ranges(baskets),
-                                curated_prices(spark, data_dir))
+                                price_history(spark, data_dir))
 
 
 def history_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def history_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated bars of each request's members inside its range."""
-    bars = R.bars_in_ranges(history_members(spark, data_dir), curated_prices(spark, data_dir),
+    bars = R.bars_in_ranges(history_members(spark, data_dir), price_history(spark, data_dir),
                             HISTORY_COLUMNS)
     return bars.select("request_id", "ticker", "date", *HISTORY_COLUMNS)
 
@@ -113,7 +113,7 @@ def signal_request_features(requests: DataFrame, curated: DataFrame) -> DataFram
 def signal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signal features of each signals request's distinct members, with the
     windows warming up inside the requested range."""
-    return signal_request_features(requests_once(spark, data_dir), curated_prices(spark, data_dir))
+    return signal_request_features(requests_once(spark, data_dir), price_history(spark, data_dir))
 
 
 # ------------------------------------------------------------------ oracle SQL

@@ -39,14 +39,25 @@ PANEL_COLUMNS = ["ticker", "date", "close", "pe", "roe", "sector", *RETURN_COLUM
 
 # ---------------------------------------------------------------- curated inputs
 
-def curated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated price table: one current bar per (symbol, date).
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated price table with its layout column ``quarter``.
 
-    It is written once per application and input folder; every later job
-    reads the stored table.
+    It is written once per application and input folder, in one folder per
+    quarter and in the order of symbols, so that a query for some dates or
+    tickers opens few files and skips most of their rows. Adaptive execution
+    splits a large quarter over several files and joins small ones.
     """
-    return session_table(spark, "curated_prices", data_dir,
-                         lambda: latest_bars(read_prices(spark, data_dir)))
+    def build(path: str) -> None:
+        bars = latest_bars(read_prices(spark, data_dir)).withColumn("quarter", F.trunc("date", "quarter"))
+        (bars.hint("rebalance", F.col("quarter")).sortWithinPartitions("quarter", "symbol", "date")
+         .write.mode("overwrite").partitionBy("quarter").parquet(path))
+
+    return spark.read.parquet(session_artifact(spark, "curated_prices", data_dir, build))
+
+
+def curated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated price table: one current bar per (symbol, date)."""
+    return price_history(spark, data_dir).drop("quarter")
 
 
 def fundamentals_first_row(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from tickerforge.operators import metrics as M
 from tickerforge.operators.quantiles import ceil_fraction
 from tickerforge.plans.analytics import TEST_FRACTION, return_profile
 from tickerforge.plans.panel import SCALED_FEATURES, labelled_panel, panel_build
-from tickerforge.session import run_path, session_artifact
+from tickerforge.session import materialize, session_artifact
 from tickerforge.sources.tables import count_unparsed, read_csv_table, table_path
 
 log = logging.getLogger(__name__)
@@ -174,8 +174,9 @@ def run_training(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     log.info("oversampled training rows: %d", n_balanced)
     model = fit_ensemble(balanced, selected, LABEL, classes, scaling=panel.scaling)
     balanced.unpersist()
+    # Scored once, by the model in memory; every report and the round trip read this table.
+    preds = materialize(decoded_predictions(model, test), f"{out_dir}/predictions")
     model.save(spark, f"{out_dir}/model")
-    preds = decoded_predictions(model, test)
     evaluation = evaluate_predictions(preds)
     evaluation["report"].write.mode("overwrite").parquet(f"{out_dir}/evaluation/report")
     evaluation["confusion"].write.mode("overwrite").parquet(f"{out_dir}/evaluation/confusion")
@@ -249,16 +250,12 @@ def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test rows scored by the bundle in memory and after a save and load in
-    a fresh session; both predictions side by side."""
+    """Test rows as the training run scored them before it saved the bundle,
+    and as the saved bundle scores them in a fresh session."""
     out = training_output(spark, data_dir)
-    model = EnsembleModel.load(spark, f"{out}/model")
-    copy_path = run_path(spark, "model_copy")
-    model.save(spark, copy_path)
-    fresh = spark.newSession()
-    loaded = EnsembleModel.load(fresh, copy_path)
+    loaded = EnsembleModel.load(spark.newSession(), f"{out}/model")
     test = split_table(spark, data_dir).where(F.col("split") == "test")
-    before = decoded_predictions(model, test).select(
+    before = spark.read.parquet(f"{out}/predictions").select(
         *KEYS, F.col("predicted").alias("predicted_before"),
         F.col("predicted_label").alias("label_before"))
     after = decoded_predictions(loaded, test).select(
