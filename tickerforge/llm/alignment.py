@@ -28,8 +28,9 @@ from tickerforge.llm.chunks import SPLIT_PATTERN, kept_in_worker, read_file
 from tickerforge.llm.prefix_counts import byte_letters
 from tickerforge.session import ship_package
 
-# Bytes of text aligned at a time.
-BATCH_BYTES = 1_000_000
+# Bytes of text aligned at a time, and rows whose links are looked up at a time.
+BATCH_BYTES = 300_000
+LINK_ROWS = 1000
 
 
 class Side:
@@ -162,6 +163,13 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str) -> Data
         run, "doc_id long, n_a long, n_b long, n_groups long, n_overlaps long, groups string, links binary")
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of few rows, which bounds the memory that their links take."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, LINK_ROWS):
+            yield batch.slice(start, LINK_ROWS)
+
+
 def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The linked ids of a batch, both in one number, and how many each text has."""
     links = batch.column("links").to_pylist()
@@ -172,7 +180,7 @@ def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def count_links(aligned: DataFrame) -> DataFrame:
     """How often each pair of ids is linked in the whole corpus: ``a``, ``b``, ``links``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             pairs = np.sort(_pairs(batch)[0])
             new = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]][:len(pairs)])
             yield pa.RecordBatch.from_arrays(
@@ -200,7 +208,7 @@ def score_links(aligned: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, links, best = table.value
-        for batch in batches:
+        for batch in _parts(batches):
             found, n_links = _pairs(batch)
             at = np.searchsorted(pairs, found)
             ends = np.cumsum(n_links)
