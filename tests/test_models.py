@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tickerforge.models.boosting import BoostingParams, fit_boosted_trees
 from tickerforge.models.ensemble import EnsembleModel, EnsembleParams, fit_ensemble, soft_vote
 from tickerforge.models.labels import encode, fit_label_codes
-from tickerforge.models.neighbours import class_neighbours
+from tickerforge.models.neighbours import bounded_cells, class_neighbours, place
 from tickerforge.models.oversampling import TooFewRowsError, oversample
 from tickerforge.models.sampling import row_hash, take_smallest
 from tickerforge.models.scaling import fit_scaling
@@ -121,3 +121,40 @@ def test_neighbours_complete_for_sparse_points(spark):
         distance = np.sqrt(((points - points[i]) ** 2).sum(axis=1))
         expected = np.sort(np.delete(distance, i))[:5]
         assert part.sort_values("rank").distance.tolist() == pytest.approx(expected.tolist())
+
+
+def test_neighbours_of_a_dense_core_with_outliers(spark):
+    """Most points crowd into a millionth of the range; a few lie far outside."""
+    rng = np.random.default_rng(12)
+    core = rng.normal(scale=1e-6, size=(1500, 3))
+    points = np.concatenate([core, rng.normal(scale=10.0, size=(60, 3)), np.round(core[:40], 6)])
+    rows = [(i, *map(float, p), i % 2) for i, p in enumerate(points)]
+    df = spark.createDataFrame(rows, "id int, x double, y double, z double, c int")
+    got = class_neighbours(df, ["id"], ["x", "y", "z"], "c", cell_sites=100).toPandas()
+    assert len(got) == 5 * len(points)
+    nearest = got.sort_values("rank").groupby("id").neighbour_id.agg(list)
+    for i, point in enumerate(points):
+        same = [j for j in range(i % 2, len(points), 2) if j != i]
+        distance = np.sqrt(((points[same] - point) ** 2).sum(axis=1))
+        assert nearest[i] == [j for _, j in sorted(zip(distance, same))[:5]]
+
+
+def test_no_cell_exceeds_its_bound(spark):
+    rng = np.random.default_rng(13)
+    x = np.concatenate([rng.normal(scale=1e-6, size=15000), rng.normal(scale=10.0, size=500)])
+    df = spark.createDataFrame([(i, float(v), float(i % 3), i % 2) for i, v in enumerate(x)],
+                               "_site long, x double, y double, _cls int")
+    cells, roots = bounded_cells(df, ["x", "y"], 200)
+    sizes = place(df, ["x", "y"], cells, roots).groupBy("_cell", "_cls").count().toPandas()
+    assert sizes["count"].sum() == len(x) and sizes["count"].max() <= 200
+    assert sizes._cell.is_unique
+
+
+def test_neighbours_of_odd_rows(spark):
+    schema = "id int, x double, y double, c int"
+    assert class_neighbours(spark.createDataFrame([], schema), ["id"], ["x", "y"], "c").count() == 0
+    rows = [(1, 0.0, 0.0, 0), (2, 3.0, 4.0, 0), (3, None, 0.0, 0), (4, float("nan"), 0.0, 0),
+            (5, 0.0, 0.0, None), (6, 0.0, 0.0, 1)]
+    got = class_neighbours(spark.createDataFrame(rows, schema), ["id"], ["x", "y"], "c").collect()
+    assert sorted((r.id, r.rank, r.neighbour_id, r.distance) for r in got) == [
+        (1, 1, 2, 5.0), (2, 1, 1, 5.0)]
