@@ -10,7 +10,8 @@ MLlib's GBT handles two classes only, so this is a Spark job of its own:
   their gradients and hessians into (class, node, feature, bin) histograms
   with NumPy; Spark sums the per-task histograms in a small ``groupBy``, and
   only those sums (a size fixed by classes, depth, features and bins) reach
-  the driver, which picks the splits;
+  the driver, which picks the splits. Of two siblings only the lighter one is
+  counted; the other is what remains of their parent;
 * the rows' margins live in a cached table rebuilt once per round and
   checkpointed every few rounds, so a lost executor recomputes at most a few
   rounds.
@@ -212,7 +213,7 @@ def fit_boosted_trees(df: DataFrame, features: list[str], label: str, n_classes:
                          4 * spark.sparkContext.defaultParallelism))
     cur = cur.repartition(n_parts).cache()
     row_schema = cur.schema
-    hist_schema = "k int, node long, f int, g array<double>, h array<double>"
+    hist_schema = "k int, node long, f int, g binary, h binary"
     rng = np.random.default_rng(p.seed)
     n_cols = max(1, int(np.floor(p.colsample * nf)))
     trees: list[list[Tree]] = []
@@ -220,19 +221,23 @@ def fit_boosted_trees(df: DataFrame, features: list[str], label: str, n_classes:
     for rnd in range(p.rounds):
         col_sets = [sorted(rng.choice(nf, n_cols, replace=False).tolist()) for _ in range(K)]
         round_trees = [Tree.empty(D) for _ in range(K)]
+        counted = np.zeros((K, 2 ** (D + 1) - 1), dtype=bool)
+        counted[:, 0] = True
+        parents: dict = {}
         for depth in range(D):
             first = 2 ** depth - 1
             n_nodes = 2 ** depth
 
             def histograms(batches, round_trees=round_trees, depth=depth, first=first,
-                           n_nodes=n_nodes, col_sets=col_sets, rnd=rnd):
+                           n_nodes=n_nodes, col_sets=col_sets, rnd=rnd, counted=counted):
                 acc: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
                 for pdf in batches:
                     keys, y, bins, margins = _unpack(pdf, nf, K)
                     prob = _softmax(margins)
                     for k in range(K):
                         node = round_trees[k].route_bins(bins, depth)
-                        use = _in_sample(keys, p.seed, rnd, k, p.subsample) & (node >= first)
+                        use = (_in_sample(keys, p.seed, rnd, k, p.subsample) & (node >= first)
+                               & counted[k, node])
                         if not use.any():
                             continue
                         pk = prob[use, k]
@@ -257,8 +262,8 @@ def fit_boosted_trees(df: DataFrame, features: list[str], label: str, n_classes:
                         out["k"].append(k)
                         out["node"].append(int(j) + first)
                         out["f"].append(f)
-                        out["g"].append(gs[j])
-                        out["h"].append(hs[j])
+                        out["g"].append(gs[j].tobytes())
+                        out["h"].append(hs[j].tobytes())
                 if out["k"]:
                     yield pd.DataFrame(out)
 
@@ -269,7 +274,8 @@ def fit_boosted_trees(df: DataFrame, features: list[str], label: str, n_classes:
             if previous is not None:
                 previous.unpersist()
                 previous = None
-            if not _grow(rows, round_trees, K, p, cuts, nbins, first):
+            parents = _level_sums(rows, parents)
+            if not _grow(parents, round_trees, counted, p, cuts):
                 break
         trees.append(round_trees)
 
@@ -297,22 +303,30 @@ def fit_boosted_trees(df: DataFrame, features: list[str], label: str, n_classes:
 
 def _sum_arrays(pdf: pd.DataFrame) -> pd.DataFrame:
     """Element-wise sum of the partial histograms of one (class, node, feature)."""
-    return pd.DataFrame({"k": [pdf["k"].iloc[0]], "node": [pdf["node"].iloc[0]],
-                         "f": [pdf["f"].iloc[0]], "g": [np.sum(np.stack(pdf["g"]), axis=0)],
-                         "h": [np.sum(np.stack(pdf["h"]), axis=0)]})
+    g, h = (np.sum([np.frombuffer(part) for part in pdf[c]], axis=0).tobytes() for c in "gh")
+    return pdf[["k", "node", "f"]].head(1).assign(g=[g], h=[h])
 
 
-def _grow(rows, round_trees: list[Tree], K: int, p: BoostingParams, cuts, nbins,
-          first: int) -> bool:
-    """Choose the best split of every node of the level; True if any split."""
-    sums: dict[tuple[int, int, int], tuple[np.ndarray, np.ndarray]] = {}
+def _level_sums(rows, parents: dict) -> dict:
+    """Histograms (gradients, hessians) of all nodes of a level by (class,
+    node, feature), from those of the counted nodes and of the level above."""
+    sums: dict[tuple[int, int, int], np.ndarray] = {}
     for r in rows:
         key = (r["k"], r["node"], r["f"])
-        g, h = np.asarray(r["g"]), np.asarray(r["h"])
-        if key in sums:
-            sums[key] = (sums[key][0] + g, sums[key][1] + h)
-        else:
-            sums[key] = (g, h)
+        sums[key] = sums.get(key, 0.0) + np.stack([np.frombuffer(r["g"]), np.frombuffer(r["h"])])
+    for (k, node, f), part in list(sums.items()):
+        if node > 0:
+            whole = parents[k, (node - 1) // 2, f]
+            rest = whole - part
+            rest[:, rest[1] <= 1e-9 * whole[1]] = 0.0  # rounding left in an empty bin
+            sums[k, node + 1 if node % 2 else node - 1, f] = rest
+    return sums
+
+
+def _grow(sums: dict, round_trees: list[Tree], counted: np.ndarray, p: BoostingParams,
+          cuts) -> bool:
+    """Choose the best split of every node of the level; True if any split.
+    Marks the lighter child of each split as the one to count next."""
     lam = p.reg_lambda
     best: dict[tuple[int, int], tuple] = {}
     totals: dict[tuple[int, int], tuple[float, float]] = {}
@@ -344,5 +358,6 @@ def _grow(rows, round_trees: list[Tree], K: int, p: BoostingParams, cuts, nbins,
         tree.threshold[node] = cuts[f][b]
         tree.leaf[2 * node + 1] = -gl / (hl + lam) * p.learning_rate
         tree.leaf[2 * node + 2] = -gr / (hr + lam) * p.learning_rate
+        counted[k, 2 * node + (1 if hl <= hr else 2)] = True
         grew = True
     return grew
