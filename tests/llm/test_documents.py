@@ -197,6 +197,17 @@ def test_grammar_weighs_context():
     assert scorer.evidence("harmless") == scorer.evidence("") == 0
 
 
+def test_grammar_reads_threats_and_quotations():
+    """Made-up threats and insults."""
+    scorer = Scorer({"fool": 2.0})
+    for threat in ("i will be killing you", "they killed you", "er tötet dich", "il te blessera", "te mato"):
+        assert scorer.evidence(threat) > 0
+    assert scorer.evidence("her skill in blending materials") == 0
+    assert scorer.evidence("he said: you fool") < scorer.evidence("you fool")
+    assert scorer.evidence('she wrote: "they will hurt you"') < scorer.evidence("they will hurt you")
+    assert scorer.evidence("he said nothing. you fool") == scorer.evidence("you fool")
+
+
 def test_toxicity_learned_from_labels(spark):
     rng = random.Random(9)
 

@@ -33,6 +33,11 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "documents"))
 
 
+def _led_by(table: DataFrame, *columns: str) -> DataFrame:
+    """The table with these columns first."""
+    return table.select(*columns, *[c for c in table.columns if c not in columns])
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by the URL rules and its aliases."""
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
@@ -53,7 +58,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones."""
     docs = _documents(spark, folder)
     labels = spark.read.parquet(table_path(folder, "labels")).where(~held_out())
-    return toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels)).withColumn("held_out", held_out())
+    scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels))
+    return _led_by(scored.withColumn("held_out", held_out()), "doc_id", "held_out")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,14 +70,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 90 % of their three-word shingles."""
-    return jaccard_join.near_duplicate_groups(_documents(spark, folder), words=3, percent=90)
+    groups = jaccard_join.near_duplicate_groups(_documents(spark, folder), words=3, percent=90)
+    return _led_by(groups, "doc_id", "n_shingles", "component_id")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Main language of every document, learned from the labelled ones."""
     docs = _documents(spark, folder)
     model = language_spans.train_language_model(docs.where(~held_out()))
-    return language_spans.identify_languages(docs, model).withColumn("held_out", held_out())
+    found = language_spans.identify_languages(docs, model).withColumn("held_out", held_out())
+    return _led_by(found, "doc_id", "held_out", "lang_pred", "score")
 
 
 def encoded_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,12 +94,14 @@ def encoded_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document over 40 equal shards."""
-    return sharding.assign_shards(_documents(spark, folder), [1.0] * SHARDS).withColumn("law", F.lit("key"))
+    placed = sharding.assign_shards(_documents(spark, folder), [1.0] * SHARDS).withColumn("law", F.lit("key"))
+    return _led_by(placed, "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of every document and whether it is kept."""
-    return line_quality.judge_documents(_documents(spark, folder))
+    return _led_by(line_quality.judge_documents(_documents(spark, folder)), "doc_id", "n_words", "word_chars",
+                   "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,17 +28,32 @@ from tickerforge.session import materialize, run_path, ship_package
 TARGETS = "you your yours u du dich dir ihr euch dein tu toi vous ton votre te tú ti usted ustedes vosotros".split()
 NEGATIONS = "not never no isn't aren't don't nicht kein keine nie niemals pas jamais aucun nunca jamás tampoco".split()
 REPORTS = "said says wrote quoted claimed sagte schrieb behauptete dit écrit affirmait dijo escribió afirmó".split()
-THREATS = "kill hurt destroy murder töten umbringen verletzen tuer blesser détruire matar herir destruir".split()
+# Verb stems with the endings that they take.
+THREATS = {
+    "kill hurt destroy murder": " s ed ing",
+    "töt umbring verletz": "en e est st t et te ten end",
+    "tu bless": "er e es ons ez ent é ée és ant erai era erons eront",
+    "détrui": "re t s sons sez sent sant rai ra rons ront",
+    "mat": "ar o a as an amos ó aron ado ando aré ará aremos arán",
+    "her destru": "ir ido iendo iré irá iremos irán",
+}
 # In the unit of the learned weights: log of a likelihood ratio.
 THREAT_WEIGHT = 1.0
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-CLAUSE_END = re.compile(r"[.!?;:\n]")
+# What follows a colon may be what someone said, so a clause goes on there.
+CLAUSE_END = re.compile(r"[.!?;\n]")
 SYMBOLS = ("insult", "threat", "target", "negation", "report", "other")
 SHORTEST_STEM = 4
 LETTERS = [chr(c) for c in range(0x250) if chr(c).islower()]
 
 
+def threat_words() -> list[str]:
+    """Every form of the threatening verbs."""
+    return [stem + ending for stems, endings in THREATS.items() for stem in stems.split()
+            for ending in endings.split(" ")]
+
+
 class Transducer(NamedTuple):
     """``arcs[state, symbol]`` is the next state, the symbol passed on and a factor."""
 
@@ -174,10 +189,11 @@ class Scorer:
     def __init__(self, insults: dict[str, float]):
         self.insults = insults
         self.sizes = sorted({len(s) for s in insults})
+        threats = threat_words()
         self.kinds = {w: kind for kind, words in (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS),
-                                                  ("threat", THREATS)) for w in words}
+                                                  ("threat", threats)) for w in words}
         automaton = ahocorasick.Automaton()
-        for word in (*insults, *THREATS):
+        for word in (*insults, *threats):
             automaton.add_word(word, len(word))
         automaton.make_automaton()
         self.matches = automaton.iter

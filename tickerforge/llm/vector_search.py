@@ -179,7 +179,8 @@ def _search(shared, k: int):
         if rows:
             search()
         for top in best.values():
-            real = np.isfinite(top.scores)
+            # k vectors reach the bound, so what lies below it is in no result.
+            real = np.isfinite(top.scores) & (top.scores >= top.least[:, None])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.broadcast_to(top.query_ids[:, None], real.shape)[real]), pa.array(top.ids[real]),
                  pa.array(top.scores[real].astype(np.int64))], ["query_id", "vec_id", "score"])
