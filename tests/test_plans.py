@@ -5,7 +5,7 @@ import datetime as dt
 from tests.helpers import same_rows, spark_rows
 from tickerforge.operators.curation import latest_bars
 from tickerforge.operators.requests import bars_in_ranges
-from tickerforge.plans import analytics, panel
+from tickerforge.plans import analytics, dashboard, panel
 from tickerforge.sources.tables import read_prices
 
 
@@ -31,6 +31,16 @@ def test_request_queries_skip_quarters_and_tickers(spark, small_dir):
     assert min(dates) == dt.date(2015, 2, 3) and max(dates) == dt.date(2015, 3, 31)
 
 
+def joins_months_by_shuffle(df) -> bool:
+    """Whether the join of requests and bars by ticker and month moves both sides."""
+    joins = [line for line in physical_plan(df).splitlines() if "Join [ticker#" in line and "_month#" in line]
+    return bool(joins) and all("SortMergeJoin" in line for line in joins)
+
+
+def test_basket_sums_do_not_send_the_request_log_to_every_task(spark, small_dir):
+    assert joins_months_by_shuffle(dashboard.basket_movement(spark, small_dir))
+
+
 def test_top_k_limits_each_day_before_the_shuffle(spark, small_dir):
     plan = physical_plan(analytics.top_3m_returns(spark, small_dir))
     assert plan.count("WindowGroupLimit") == 2

@@ -67,6 +67,9 @@ def bars_in_ranges(members: DataFrame, curated: DataFrame,
     requests spreads over its months instead of one join key. Invalid ranges
     expand to nothing.
 
+    The months of a long request log fill far more memory than its file
+    suggests, so both sides are shuffled and neither is sent whole to every task.
+
     Where ``curated`` is stored in folders by ``quarter``, those that no range
     touches are not read.
     """
@@ -81,7 +84,7 @@ def bars_in_ranges(members: DataFrame, curated: DataFrame,
         touched = members.where(F.col("start") < F.col("end")).agg(
             F.trunc(F.min("start"), "quarter"), F.trunc(F.date_sub(F.max("end"), 1), "quarter")).first()
         bars = bars.where(F.col("quarter").between(*touched))
-    joined = expanded.join(bars, ["ticker", "_month"])
+    joined = expanded.hint("merge").join(bars, ["ticker", "_month"])
     return joined.where((F.col("date") >= F.col("start")) & (F.col("date") < F.col("end"))).drop(
         "_month")
 
