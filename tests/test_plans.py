@@ -45,6 +45,10 @@ def test_signal_windows_do_not_send_the_request_log_to_every_task(spark, small_d
     assert joins_months_by_shuffle(dashboard.signal_features(spark, small_dir))
 
 
+def test_portfolios_do_not_send_the_request_log_to_every_task(spark, small_dir):
+    assert joins_months_by_shuffle(dashboard.minimum_risk_portfolio(spark, small_dir))
+
+
 def test_top_k_limits_each_day_before_the_shuffle(spark, small_dir):
     plan = physical_plan(analytics.top_3m_returns(spark, small_dir))
     assert plan.count("WindowGroupLimit") == 2
