@@ -94,6 +94,28 @@ def test_boosting_probabilities(spark):
     assert (p.argmax(axis=1) == y).mean() > 0.8
 
 
+def test_boosting_passes_do_not_grow_with_depth(spark):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(400, 3))
+    df = spark.createDataFrame([(*map(float, p), int(p[0] > 0) + int(p[1] > p[2])) for p in x],
+                               "a double, b double, c double, y int")
+    jobs = []
+    for depth in (1, 5):
+        group = f"boosting-depth-{depth}"
+        spark.sparkContext.setJobGroup(group, group)
+        model = fit_boosted_trees(df, ["a", "b", "c"], "y", 3, BoostingParams(rounds=3, max_depth=depth, learning_rate=0.3))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1]
+    # The tables by bins give what a walk through every tree gives, for missing values too.
+    points = np.vstack([x, [[np.nan, 0.0, 0.0]]])
+    walked = np.zeros((len(points), 3))
+    for trees in model.trees:
+        for k, tree in enumerate(trees):
+            walked[:, k] += tree.leaf[tree.route_values(points, 5)]
+    assert np.allclose(model.margins(points), walked)
+
+
 def test_bundle_round_trip(spark):
     rng = np.random.default_rng(8)
     x = rng.normal(size=(300, 2))
