@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tickerforge.models.boosting import BoostingParams, fit_boosted_trees
 from tickerforge.models.ensemble import EnsembleModel, EnsembleParams, fit_ensemble, soft_vote
+from tickerforge.models.forest import fit_random_forest
 from tickerforge.models.labels import encode, fit_label_codes
 from tickerforge.models.neighbours import bounded_cells, class_neighbours, place
 from tickerforge.models.oversampling import TooFewRowsError, oversample
@@ -116,6 +117,16 @@ def test_boosting_passes_do_not_grow_with_depth(spark):
     assert np.allclose(model.margins(points), walked)
 
 
+def test_forest_size_is_bounded_by_its_bins(spark):
+    rows = spark.range(6400).select((F.col("id") % 64).cast("double").alias("x"),
+                                    (F.floor(F.col("id") % 64 / 16) % 2).cast("int").alias("y"))
+    model = fit_random_forest(rows, ["x"], "y", 2, trees=5)
+    assert all(len(tree.feature) <= 2 * 32 - 1 for tree in model.trees)
+    scored = model.transform(rows).collect()
+    assert all(sum(r.probability) == pytest.approx(1.0) for r in scored)
+    assert np.mean([int(np.argmax(r.probability)) == r.y for r in scored]) > 0.9
+
+
 def test_bundle_round_trip(spark):
     rng = np.random.default_rng(8)
     x = rng.normal(size=(300, 2))
