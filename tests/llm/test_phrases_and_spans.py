@@ -13,7 +13,7 @@ from tickerforge.llm.alignment import align_tokens, score_links
 from tickerforge.llm.collocations import Summary, mine_collocations
 from tickerforge.llm.language_spans import train_language_model
 from tickerforge.llm.numbering import in_share
-from tickerforge.llm.personal_data import KINDS, STRICT, find_personal_data, learn_personal_data, running_totals
+from tickerforge.llm.personal_data import KINDS, STRICT, _examples, find_personal_data, learn_personal_data, running_totals
 from tickerforge.llm.prefix_counts import byte_letters
 from tickerforge.session import materialize, run_path
 
@@ -168,3 +168,12 @@ def test_clashing_columns_pass_the_quality_stage(spark):
     docs = spark.createDataFrame([(1, text, "s", 5, 6, 7)], "doc_id long, text string, source string, _id int, row int, key int")
     assert [tuple(r) for r in line_quality.clean_documents(docs).collect()] == [(1, text, "s", 5, 6, 7)]
     assert set(STRICT) == set(KINDS)
+
+
+def test_personal_data_is_learned_from_every_document(spark):
+    """All personal data here is made up for the test."""
+    docs = spark.range(130_000).selectExpr("id AS doc_id", """CASE id % 4000
+        WHEN 0 THEN concat('call +1 (555) 010-', 1000 + id div 4000)
+        WHEN 1 THEN concat('token x98765', 1000 + id div 4000, 'f') ELSE 'plain' END AS text""")
+    found = {r.label: r["count"] for r in _examples(docs).where("NOT aside").groupBy("label").count().collect()}
+    assert learn_personal_data(docs, rounds=1, least=min(found[0.0], found[1.0])) is not None

@@ -26,7 +26,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerforge.llm.numbering import in_share
 from tickerforge.session import materialize, run_path, shared_dir
 
 # In the order in which spans are reported.
@@ -254,17 +253,16 @@ def _score(features: Column, trees: list) -> Column:
     return 1 / (1 + F.exp(-2 * sum((weight * value(tree) for weight, tree in trees), F.lit(0.0))))
 
 
-def learn_personal_data(docs: DataFrame, sample: int = 100_000, precision: float = 0.95, rounds: int = 10,
+def learn_personal_data(docs: DataFrame, precision: float = 0.95, rounds: int = 10,
                         least: int = 20) -> PersonalDataModel | None:
-    """Fit the trees on the strict finds of about ``sample`` documents.
+    """Fit the trees and thresholds on the strict finds of all documents.
 
     None if there are fewer than ``least`` examples or counter-examples; then
     only strict spans are reported.
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    share = min(1.0, sample / max(1, docs.count()))
-    examples = materialize(_examples(docs.where(in_share("doc_id", share))), run_path(spark, "personal-data-examples"))
+    examples = materialize(_examples(docs), run_path(spark, "personal-data-examples"))
     counts = {row["label"]: row["count"] for row in examples.where("NOT aside").groupBy("label").count().collect()}
     if min(counts.get(0.0, 0), counts.get(1.0, 0)) < least:
         return None
