@@ -4,10 +4,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tickerforge.llm.components import connected_components
-from tickerforge.llm.jaccard_join import keep_one_of_each_group, near_duplicate_groups
+from tickerforge.llm.jaccard_join import _chain, _index, keep_one_of_each_group, near_duplicate_groups
 from tickerforge.llm.language_spans import best_path, identify_languages, keep_identified, train_language_model
 from tickerforge.llm.line_quality import clean_documents, judge_documents
 from tickerforge.llm.partition_signatures import signatures
@@ -69,6 +70,17 @@ def test_similar_sets_share_a_signature(percent):
             assert len(np.intersect1d(signatures(first, percent), signatures(second, percent)))
 
 
+def test_signature_index_is_small():
+    texts = [t for t in _near_copies() if t and len(t.split()) > 80]
+    batches = [pa.RecordBatch.from_arrays([pa.array(texts[k::2])], ["text"]) for k in range(2)]
+    entries = list(_index(5, 80, 8)(batches))
+    held = sum(len(b) for batch in entries for b in batch.column("nodes").to_pylist()) // 6
+    assert held > 4000
+    assert sum(batch.nbytes for batch in entries) < 13 * held
+    # Both batches hold copies of the same texts.
+    assert sum(batch.num_rows for batch in _chain(iter(entries))) > 0
+
+
 def test_components_equal_union_find(spark):
     rng = random.Random(4)
     edges = [(rng.randint(0, 300), rng.randint(0, 300)) for _ in range(220)] + [(400, k) for k in range(401, 440)]

@@ -3,13 +3,15 @@
 1. Every text becomes a set of hashed shingles. Texts with equal sets share
    one *node*, so copies cost nothing in the later steps.
 2. Nodes that share a signature (see ``partition_signatures``) are candidates.
-   Signatures are paired along a sorted stream, with one link per neighbour
-   and not one per pair, and repeats inside a batch are joined beforehand.
+   The signatures are dealt into parts. Each part is sorted and gives one link
+   per neighbour and not one per pair; repeats inside a batch are joined beforehand.
 3. Candidates that hang together form a family. The members of a family are
    compared exactly, block against block.
 4. Components of the verified links are the groups of near copies.
 
-Elements and nodes are 64-bit hashes, and sets are compared by them.
+Elements and nodes are 64-bit hashes, and sets are compared by them. The index
+of signatures is the largest table by far, so it holds only the first 48 bits of
+signatures and nodes. Two that agree in these add candidates and change no result.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ from tickerforge.session import materialize, run_path, ship_package
 
 # Shingles in one block of a family; two blocks meet in one task.
 BLOCK_ELEMENTS = 150_000
+# Shingles whose signatures one task sorts, and the least number of such parts.
+PART_SHINGLES = 1_000_000
+LEAST_PARTS = 64
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -52,10 +57,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     nodes = materialize(sets.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), run_path(spark, "shingle-nodes"))
 
-    entries = texts.mapInArrow(_index(words, percent), "signature long, a long, b long")
-    candidates = (entries.repartition("signature").sortWithinPartitions("signature")
-                  .mapInArrow(_chain, "a long, b long"))
-    families = connected_components(candidates).withColumnRenamed("component", "family")
+    shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    parts = max(LEAST_PARTS, -(-shingles // PART_SHINGLES))
+    entries = texts.mapInArrow(_index(words, percent, parts), "part int, signatures binary, nodes binary, links binary")
+    candidates = entries.repartitionById(parts, "part").mapInArrow(_chain, "a long, b long")
+    families = connected_components(candidates).select(F.col("node").alias("short"), F.col("component").alias("family"))
 
     verified = materialize(_verify(texts, nodes, families, words, percent), run_path(spark, "shingle-links"))
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
@@ -115,9 +121,25 @@ def _describe(words: int):
     return run
 
 
-def _index(words: int, percent: int):
-    """Emit (signature, node, node), and (signature, node, first node) for the
-    later nodes of a signature within one batch."""
+def _shorten(numbers: np.ndarray) -> bytes:
+    """The first six bytes of each 64-bit number."""
+    return numbers.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _shortened(data: list[bytes]) -> np.ndarray:
+    """The numbers of ``_shorten``, without their last 16 bits."""
+    short = np.frombuffer(b"".join(data), np.uint8).reshape(-1, 6)
+    numbers = np.zeros((len(short), 8), np.uint8)
+    numbers[:, 2:] = short
+    return numbers.view(">u8").ravel().astype(np.int64)
+
+
+def _index(words: int, percent: int, parts: int):
+    """Emit the signatures of a batch and their nodes, one row per part.
+
+    A signature that several nodes of the batch have is emitted for the first
+    one. The others are linked with it: ``links`` holds pairs of nodes.
+    """
     def run(batches):
         for batch in batches:
             seen, keys, owners = set(), [], []
@@ -130,36 +152,39 @@ def _index(words: int, percent: int):
             if not keys:
                 continue
             owner = np.repeat(np.array(owners, np.int64), [len(k) for k in keys])
-            signature = np.concatenate(keys).view(np.int64)
+            signature = np.concatenate(keys)
             order = np.argsort(signature, kind="stable")
             signature, owner = signature[order], owner[order]
             new = np.ones(len(signature), bool)
             new[1:] = signature[1:] != signature[:-1]
             leader = owner[new][np.cumsum(new) - 1]
             # A link inside the batch is needed once, not once per signature.
-            local = np.unique(np.stack([owner[~new], leader[~new]]), axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([signature[new], local[0]])),
-                 pa.array(np.concatenate([owner[new], local[0]])),
-                 pa.array(np.concatenate([leader[new], local[1]]))], ["signature", "a", "b"])
+            links = np.unique(np.stack([owner[~new], leader[~new]], axis=1), axis=0)
+            signature, owner = signature[new], owner[new]
+            part = (signature >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            ends = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+            link_ends = np.linspace(0, len(links), parts + 1).astype(int)
+            rows = [(k, _shorten(signature[ends[k]:ends[k + 1]]), _shorten(owner[ends[k]:ends[k + 1]]),
+                     _shorten(links[link_ends[k]:link_ends[k + 1]].ravel())) for k in range(parts)
+                    if ends[k] < ends[k + 1] or link_ends[k] < link_ends[k + 1]]
+            part, *data = zip(*rows)
+            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), *[pa.array(d, pa.binary()) for d in data]],
+                                             ["part", "signatures", "nodes", "links"])
     return run
 
 
 def _chain(batches):
-    """Link neighbours with the same signature in a stream sorted by it."""
-    last = None
+    """Link neighbours with the same signature, in the order of signatures."""
+    rows = [[], [], []]
     for batch in batches:
-        signature, a, b = (batch.column(k).to_numpy() for k in range(3))
-        if not len(a):
-            continue
-        if last is not None:
-            signature, a, b = (np.concatenate([[x], y]) for x, y in zip(last, (signature, a, b)))
-        last = signature[-1], a[-1], a[-1]
-        same = (signature[1:] == signature[:-1]) & (a[1:] != a[:-1])
-        given = a != b
-        pairs = np.unique(np.stack([np.concatenate([a[1:][same], a[given]]),
-                                    np.concatenate([a[:-1][same], b[given]])]), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+        for held, name in zip(rows, ("signatures", "nodes", "links")):
+            held += batch.column(name).to_pylist()
+    signature, node, links = map(_shortened, rows)
+    order = np.argsort(signature, kind="stable")
+    signature, node = signature[order], node[order]
+    same = (signature[1:] == signature[:-1]) & (node[1:] != node[:-1])
+    pairs = np.unique(np.concatenate([np.stack([node[1:][same], node[:-1][same]], axis=1), links.reshape(-1, 2)]), axis=0)
+    yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
 def _verify(texts: DataFrame, nodes: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
@@ -169,7 +194,7 @@ def _verify(texts: DataFrame, nodes: DataFrame, families: DataFrame, words: int,
     pairs span the same components as all links. A family is dealt into
     blocks of bounded size, and a task compares two blocks.
     """
-    members = nodes.join(families, "node")
+    members = nodes.withColumn("short", F.shiftrightunsigned("node", 16)).join(families, "short").drop("short")
     elements = (texts.join(members, "doc_id")
                 .mapInArrow(_elements(words), "family long, node long, copies long, elements binary")
                 .dropDuplicates(["node"]))
