@@ -1,6 +1,7 @@
 import datetime as dt
 
 from tickerforge.operators.requests import basket_sums, repeated_requests, request_members, request_ranges
+from tickerforge.plans.dashboard import HISTORY_COLUMNS, signal_request_features
 from tickerforge.sources.schemas import SIGNAL_REQUESTS_SCHEMA
 
 
@@ -57,3 +58,17 @@ def test_repeated_requests_across_hours(spark):
            for r in repeated_requests(log).collect()}
     assert out == {5: (False, 0, None), 4: (True, 1, 5), 7: (True, 2, 4), 1: (True, 3, 7),
                    2: (False, 0, None), 3: (False, 0, None), 6: (True, 1, 3), 8: (False, 0, None)}
+
+
+def test_request_log_is_not_sent_to_every_task(spark):
+    at = dt.datetime(2020, 3, 30, 13, 0)
+    log = spark.createDataFrame([(1, at, "signals", "A,B", None, None), (2, at, "basket", "A,B", None, None)],
+                                SIGNAL_REQUESTS_SCHEMA)
+    prices = [float(n % 3 + 1) for n in range(1, 29)]
+    bars = spark.createDataFrame([(t, day(n), *[p] * 6) for t in "AB" for n, p in enumerate(prices, 1)],
+                                 "symbol string, date date, " + ", ".join(f"{c} double" for c in HISTORY_COLUMNS))
+    signals = signal_request_features(log, bars)
+    sums = basket_sums(request_members(log), request_ranges(log), bars)
+    for answers in (signals, sums):
+        assert answers.collect()
+        assert "Broadcast" not in answers._jdf.queryExecution().executedPlan().toString()

@@ -44,6 +44,16 @@ def request_ranges(requests: DataFrame) -> DataFrame:
     return with_range(requests).select("request_id", "form", "as_of", "start", "end", "valid")
 
 
+def with_request(rows: DataFrame, per_request: DataFrame) -> DataFrame:
+    """Join ``per_request``, which has one row per request, to rows of requests.
+
+    The log of requests compresses well, so its measured size would let Spark
+    collect it on the driver and send it to every task, where it fills far
+    more memory. Both sides are dealt by request already and are merged.
+    """
+    return rows.join(per_request.hint("merge"), "request_id")
+
+
 def request_members(requests: DataFrame) -> DataFrame:
     """Typed ticker lists of basket and signals requests as ordered members.
 
@@ -102,13 +112,12 @@ def basket_sums(members: DataFrame, ranges: DataFrame, curated: DataFrame) -> Da
     weighted = (members.groupBy("request_id", "ticker")
                 .agg(F.count(F.lit(1)).alias("mult"),
                      (F.min("position") == 0).alias("is_first")))
-    with_range = weighted.join(ranges.select("request_id", "start", "end"), "request_id")
-    bars = bars_in_ranges(with_range, curated, ["close"])
+    bars = bars_in_ranges(with_request(weighted, ranges.select("request_id", "start", "end")), curated, ["close"])
     per_day = (bars.groupBy("request_id", "date")
                .agg(F.max("is_first").alias("has_first"),
                     F.sum(F.when(F.col("close").isNotNull(), F.col("mult"))).alias("n_present"),
                     F.sum(F.col("close") * F.col("mult")).alias("total")))
-    out = per_day.where("has_first").join(sizes, "request_id")
+    out = with_request(per_day.where("has_first"), sizes)
     return out.select("request_id", "date", "n_members",
                       F.when(F.col("n_present") == F.col("n_members"), F.col("total"))
                       .alias("basket_close"))
