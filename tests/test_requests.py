@@ -1,6 +1,7 @@
 import datetime as dt
 
 from tickerforge.operators.requests import basket_sums, repeated_requests, request_members, request_ranges
+from tickerforge.operators.risk import minimum_risk_weights
 from tickerforge.plans.dashboard import HISTORY_COLUMNS, signal_request_features
 from tickerforge.sources.schemas import SIGNAL_REQUESTS_SCHEMA
 
@@ -68,7 +69,8 @@ def test_request_log_is_not_sent_to_every_task(spark):
     bars = spark.createDataFrame([(t, day(n), *[p] * 6) for t in "AB" for n, p in enumerate(prices, 1)],
                                  "symbol string, date date, " + ", ".join(f"{c} double" for c in HISTORY_COLUMNS))
     signals = signal_request_features(log, bars)
+    weights = minimum_risk_weights(request_members(log), request_ranges(log), bars)
     sums = basket_sums(request_members(log), request_ranges(log), bars)
-    for answers in (signals, sums):
+    for answers in (signals, weights, sums):
         assert answers.collect()
         assert "Broadcast" not in answers._jdf.queryExecution().executedPlan().toString()

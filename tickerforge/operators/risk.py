@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerforge.operators.requests import bars_in_ranges
+from tickerforge.operators.requests import bars_in_ranges, with_request
 from tickerforge.session import ship_package
 
 WEIGHTS_SCHEMA = ("basket_id bigint, ticker string, weight double, n_returns bigint, volatility double, "
@@ -83,13 +83,13 @@ def minimum_risk_weights(members: DataFrame, ranges: DataFrame, curated: DataFra
     ``volatility`` and ``equal_volatility``, that of equal weights.
     """
     ship_package(curated.sparkSession)
-    asked = (members.groupBy("request_id").agg(F.sort_array(F.collect_set("ticker")).alias("tickers"))
-             .join(ranges.where("valid").select("request_id", "start", "end"), "request_id"))
+    asked = with_request(members.groupBy("request_id").agg(F.sort_array(F.collect_set("ticker")).alias("tickers")),
+                         ranges.where("valid").select("request_id", "start", "end"))
     same = ["tickers", "start", "end"]
     baskets = asked.groupBy(*same).agg(F.min("request_id").alias("basket_id"), F.collect_list("request_id").alias("requests"))
     bars = bars_in_ranges(baskets.select("basket_id", F.explode("tickers").alias("ticker"), "start", "end"),
                           curated, ["adj_close"])
     solved = (bars.where("adj_close > 0").select("basket_id", "ticker", "date", F.col("adj_close").alias("price"))
               .groupBy("basket_id").applyInPandas(basket_weights, WEIGHTS_SCHEMA))
-    return solved.join(baskets.select("basket_id", F.explode("requests").alias("request_id")), "basket_id").select(
+    return solved.join(baskets.select("basket_id", F.explode("requests").alias("request_id")).hint("merge"), "basket_id").select(
         "request_id", "ticker", "weight", "n_returns", "volatility", "equal_volatility")
