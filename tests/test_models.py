@@ -10,6 +10,7 @@ from tickerforge.models.neighbours import bounded_cells, class_neighbours, place
 from tickerforge.models.oversampling import TooFewRowsError, oversample
 from tickerforge.models.sampling import row_hash, take_smallest
 from tickerforge.models.scaling import fit_scaling
+from tickerforge.models.scoring import with_probabilities
 from tickerforge.session import run_path
 
 
@@ -36,6 +37,14 @@ def test_soft_vote_averages_probabilities(spark):
     assert r.mean_probability == pytest.approx([1.3 / 3, 1.7 / 3])
 
 
+def test_probabilities_of_any_batch_size(spark):
+    rows = spark.range(25_000).selectExpr("id", "IF(id % 2 = 0, id, NULL) AS a", "CAST(id AS double) AS b")
+    scored = with_probabilities(rows, ["a", "b"], "p", lambda x: np.column_stack([np.isnan(x[:, 0]), x[:, 1], -x[:, 1]]))
+    assert scored.schema["p"].dataType.simpleString() == "array<double>"
+    assert scored.where("p != array(id % 2, id, -id)").count() == 0
+    assert scored.where("id < 0").collect() == []
+
+
 def test_take_smallest_matches_sort(spark):
     rng = np.random.default_rng(1)
     keys = rng.integers(0, 10 ** 6, size=3000)
