@@ -2,15 +2,17 @@ import collections
 import os
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from tickerforge.llm import line_quality
 from tickerforge.llm.alignment import align_tokens, score_links
-from tickerforge.llm.collocations import Summary, mine_collocations
+from tickerforge.llm.collocations import Summary, _count, _merge_counts, mine_collocations
 from tickerforge.llm.language_spans import train_language_model
 from tickerforge.llm.numbering import in_share
 from tickerforge.llm.personal_data import KINDS, STRICT, _examples, find_personal_data, learn_personal_data, running_totals
@@ -44,6 +46,18 @@ def _phrases_by_loop(rows, threshold):
     return sorted(result)
 
 
+def test_a_task_passes_each_phrase_on_once():
+    everything = SimpleNamespace(value=np.full(1 << 13, 255, np.uint8))
+    batch = pa.RecordBatch.from_arrays([pa.array(["en", "und"]), pa.array(["One two three", "one, two"])], ["lang", "text"])
+    sent = list(_count((everything, everything), 3)(iter([batch] * 50)))
+    parts = [part for rows in sent for part in rows.column("part").to_pylist()]
+    assert len(parts) == len(set(parts)) <= 10
+    counts = pa.Table.from_batches(_merge_counts(iter(sent * 2))).to_pylist()
+    assert {(r["lang"], r["phrase"]): r["f"] for r in counts} == {
+        ("en", ""): 300, ("en", "one"): 100, ("en", "two"): 100, ("en", "three"): 100, ("en", "one two"): 100,
+        ("en", "two three"): 100, ("en", "one two three"): 100, ("und", ""): 200, ("und", "one"): 100, ("und", "two"): 100}
+
+
 def test_phrases_equal_a_plain_loop(spark):
     rng = random.Random(1)
     words = ["alpha", "Beta", "beta", "é", "gamma", "delta,", "eps.", "z\tz", "q  r"]

@@ -31,6 +31,9 @@ from tickerforge.session import materialize, run_path, ship_package
 # Counters of one summary, and occurrences that a task collects before it sends them on.
 COUNTERS = 1 << 19
 FLUSH = 6_000_000
+# Counts that a task collects before it adds up those of equal phrases, and parts into which it deals the phrases.
+COLLECTED = 1_000_000
+COUNT_PARTS = 256
 # Parts into which the phrases of one language are dealt where they need its number of words.
 SHARES = 64
 
@@ -228,8 +231,20 @@ def _dealt(hashes: np.ndarray, dealt: int) -> pa.RecordBatch:
 
 
 def _count(survivors, longest: int):
-    """Counts of all surviving runs, and of all words of a language with size 0."""
+    """Counts of all surviving runs, and of all words of a language with size 0.
+
+    A task adds up the counts of its texts and deals the phrases into parts,
+    each of which travels as one row with a table of counts.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _added_up(map(lambda b: pa.Table.from_batches([b]), slices(batches)), COLLECTED // 2):
+            table = table.sort_by("part")
+            ends = np.searchsorted(table.column("part").to_numpy(), np.arange(COUNT_PARTS + 1))
+            parts = np.flatnonzero(np.diff(ends))
+            tables = [_packed(table.slice(ends[k], ends[k + 1] - ends[k])) for k in parts]
+            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(tables, pa.binary())], ["part", "counts"])
+
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for runs, languages in _runs(batches):
             firsts, hashes, sizes = [], [], []
             for size in range(1, longest + 1):
@@ -244,15 +259,54 @@ def _count(survivors, longest: int):
             new = np.flatnonzero(np.r_[True, found[1:] != found[:-1]][:len(found)])
             one = order[new]
             words = np.bincount(runs.text, minlength=len(languages))
+            part = np.r_[found[new], _language_seeds(languages)] >> np.uint64(56)
             yield pa.RecordBatch.from_arrays([
+                pa.array(part.astype(np.int32)),
                 pa.concat_arrays([languages.take(pa.array(runs.text[first[one]])), languages]),
                 pa.array(np.r_[size[one], np.zeros(len(words), np.int64)].astype(np.int32)),
                 pa.concat_arrays([runs.phrases(first[one], size[one]), pa.array([""] * len(words))]),
                 pa.array(np.r_[np.diff(np.r_[new, len(found)]), words].astype(np.int64))],
-                ["lang", "size", "phrase", "f"])
+                ["part", "lang", "size", "phrase", "f"])
     return run
 
 
+def _added_up(tables: Iterator[pa.Table], most: int | None = None) -> Iterator[pa.Table]:
+    """The sums of equal phrases; in several tables if more than ``most`` phrases differ."""
+    keys = ["part", "lang", "size", "phrase"]
+
+    def total() -> pa.Table:
+        added = pa.concat_tables(waiting).group_by(keys).aggregate([("f", "sum")])
+        return added.select([*keys, "f_sum"]).rename_columns([*keys, "f"])
+
+    waiting, number, limit = [], 0, COLLECTED
+    for table in tables:
+        waiting.append(table)
+        number += table.num_rows
+        if number >= limit:
+            waiting = [total()]
+            number = waiting[0].num_rows
+            limit = max(COLLECTED, 2 * number)
+            if most is not None and number > most:
+                yield waiting[0]
+                waiting, number, limit = [], 0, COLLECTED
+    if number:
+        yield total()
+
+
+def _packed(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as stream:
+        stream.write_table(table.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def _merge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts that all tasks made for the phrases of a part."""
+    tables = (pa.ipc.open_stream(data.as_buffer()).read_all() for batch in batches for data in batch.column("counts"))
+    for table in _added_up(tables):
+        yield from table.drop_columns("part").to_batches(max_chunksize=100_000)
+
+
 def frequent_phrases(docs: DataFrame, threshold: int = 100, longest: int = 5) -> DataFrame:
     """Exact counts of all runs of up to ``longest`` words that occur ``threshold`` times.
 
@@ -267,8 +321,10 @@ def frequent_phrases(docs: DataFrame, threshold: int = 100, longest: int = 5) ->
     pairs = spark.sparkContext.broadcast(frequent_hashes(texts, [1, 2], threshold, mass))
     longer = spark.sparkContext.broadcast(
         frequent_hashes(texts, list(range(3, longest + 1)), threshold, 2 * mass, pairs))
-    counted = texts.mapInArrow(_count((pairs, longer), longest), "lang string, size int, phrase string, f long")
-    return counted.groupBy("lang", "size", "phrase").agg(F.sum("f").alias("f")).where(
+    counted = texts.mapInArrow(_count((pairs, longer), longest), "part int, counts binary")
+    totals = counted.repartitionById(COUNT_PARTS, "part").mapInArrow(
+        _merge_counts, "lang string, size int, phrase string, f long")
+    return totals.where(
         (F.col("f") >= threshold) | ((F.col("size") == 0) & (F.col("f") > 0)))
 
 
