@@ -1,6 +1,13 @@
 import datetime as dt
 
-from tickerforge.operators.requests import basket_sums, repeated_requests, request_members, request_ranges
+from tickerforge.operators.requests import (
+    bars_in_ranges,
+    basket_sums,
+    repeated_requests,
+    request_members,
+    request_ranges,
+)
+from tickerforge.operators.returns import complete_signal_rows, rolling_signal_features
 from tickerforge.operators.risk import minimum_risk_weights
 from tickerforge.plans.dashboard import HISTORY_COLUMNS, signal_request_features
 from tickerforge.sources.schemas import SIGNAL_REQUESTS_SCHEMA
@@ -74,3 +81,27 @@ def test_request_log_is_not_sent_to_every_task(spark):
     for answers in (signals, weights, sums):
         assert answers.collect()
         assert "Broadcast" not in answers._jdf.queryExecution().executedPlan().toString()
+
+
+def test_signal_windows_run_once_per_ticker(spark):
+    """Requests get the features of windows over their own bars, but only tickers have windows."""
+    prices = [None, 5.0, 6.0, *[float(n % 7 + 1) for n in range(30)], None, *[float(n % 5 + 2) for n in range(60)]]
+    first = dt.date(2020, 1, 1)
+    bars = spark.createDataFrame(
+        [(t, first + dt.timedelta(days=n), *[1.0] * 4, p and p * scale, 1.0)
+         for t, scale in (("A", 1.0), ("B", 3.0)) for n, p in enumerate(prices)],
+        "symbol string, date date, " + ", ".join(f"{c} double" for c in HISTORY_COLUMNS))
+    at = dt.datetime(2021, 1, 1, 9, 0)
+    starts = [-5, 0, 1, 2, 10, 33, 34, 60]
+    log = spark.createDataFrame([(i, at, "signals", "A,B,A,?", first + dt.timedelta(days=s), first + dt.timedelta(days=90))
+                                 for i, s in enumerate(starts)], SIGNAL_REQUESTS_SCHEMA)
+    answers = signal_request_features(log, bars)
+    asked = spark.createDataFrame([(i, t, r.start, r.end) for i, r in enumerate(request_ranges(log).orderBy("request_id").collect())
+                                   for t in "AB"], "request_id long, ticker string, start date, end date")
+    own = complete_signal_rows(rolling_signal_features(bars_in_ranges(asked, bars), ["request_id", "ticker"]))
+    expected = own.select(answers.columns).collect()
+    assert len({r.request_id for r in expected}) == len(starts)
+    assert sorted(answers.collect()) == sorted(expected)
+    plan = answers._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in plan.splitlines() if " Window [" in line]
+    assert windows and not any("request_id" in line for line in windows)

@@ -66,6 +66,18 @@ def request_members(requests: DataFrame) -> DataFrame:
             .withColumn("position", F.col("position").cast("int")))
 
 
+def in_touched_quarters(ranges: DataFrame, curated: DataFrame) -> DataFrame:
+    """The bars from the first to the last quarter that any of ``ranges`` touches.
+
+    Bars without a column ``quarter`` are returned as they are.
+    """
+    if "quarter" not in curated.columns:
+        return curated
+    touched = ranges.where(F.col("start") < F.col("end")).agg(
+        F.trunc(F.min("start"), "quarter"), F.trunc(F.date_sub(F.max("end"), 1), "quarter")).first()
+    return curated.where(F.col("quarter").between(*touched))
+
+
 def bars_in_ranges(members: DataFrame, curated: DataFrame,
                    columns: list[str] | None = None) -> DataFrame:
     """Range join of (ticker, start, end) member rows to curated bars with
@@ -83,6 +95,7 @@ def bars_in_ranges(members: DataFrame, curated: DataFrame,
     Where ``curated`` is stored in folders by ``quarter``, those that no range
     touches are not read.
     """
+    curated = in_touched_quarters(members, curated)
     columns = columns or [c for c in curated.columns if c not in ("symbol", "date", "quarter")]
     month_seq = F.sequence(F.trunc("start", "MM"), F.trunc(F.date_sub("end", 1), "MM"),
                            F.expr("INTERVAL 1 MONTH"))
@@ -90,10 +103,6 @@ def bars_in_ranges(members: DataFrame, curated: DataFrame,
                 .withColumn("_month", F.explode(month_seq)))
     bars = curated.select(F.col("symbol").alias("ticker"), "date",
                           F.trunc("date", "MM").alias("_month"), *columns)
-    if "quarter" in curated.columns:
-        touched = members.where(F.col("start") < F.col("end")).agg(
-            F.trunc(F.min("start"), "quarter"), F.trunc(F.date_sub(F.max("end"), 1), "quarter")).first()
-        bars = bars.where(F.col("quarter").between(*touched))
     joined = expanded.hint("merge").join(bars, ["ticker", "_month"])
     return joined.where((F.col("date") >= F.col("start")) & (F.col("date") < F.col("end"))).drop(
         "_month")
