@@ -197,17 +197,18 @@ def stream_requests(spark: SparkSession, landing_dir: str, root: str, checkpoint
 
 
 def stream_baskets(spark: SparkSession, landing_dir: str, curated: DataFrame, root: str,
-                   checkpoint: str) -> DataFrame:
+                   checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Basket answers of the streamed request log."""
     return stream_requests(spark, landing_dir, root, checkpoint,
-                           lambda reqs: basket_answers(reqs, curated), BASKET_SCHEMA)
+                           lambda reqs: basket_answers(reqs, curated), BASKET_SCHEMA, max_files_per_trigger)
 
 
 def stream_signals(spark: SparkSession, landing_dir: str, curated: DataFrame,
-                   model: EnsembleModel, root: str, checkpoint: str) -> DataFrame:
+                   model: EnsembleModel, root: str, checkpoint: str,
+                   max_files_per_trigger: int = 1) -> DataFrame:
     """Signals of the streamed request log, scored with ``model`` (loaded
     once by the caller for the whole run)."""
     return stream_requests(
         spark, landing_dir, root, checkpoint,
         lambda reqs: request_signals(model, signal_request_features(reqs, curated)),
-        SIGNAL_SCHEMA)
+        SIGNAL_SCHEMA, max_files_per_trigger)
