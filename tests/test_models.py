@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tickerforge.models import boosting
 from tickerforge.models.boosting import BoostingParams, fit_boosted_trees
 from tickerforge.models.ensemble import EnsembleModel, EnsembleParams, fit_ensemble, soft_vote
 from tickerforge.models.forest import fit_random_forest
@@ -200,3 +201,21 @@ def test_neighbours_of_odd_rows(spark):
     got = class_neighbours(spark.createDataFrame(rows, schema), ["id"], ["x", "y"], "c").collect()
     assert sorted((r.id, r.rank, r.neighbour_id, r.distance) for r in got) == [
         (1, 1, 2, 5.0), (2, 1, 1, 5.0)]
+
+
+def test_margin_tables_of_fits_side_by_side_stay_apart():
+    def stump(cut, leaf):
+        tree = boosting.Tree.empty(1)
+        tree.feature[0], tree.threshold[0], tree.leaf[1], tree.leaf[2] = 0, cut, -leaf, leaf
+        return tree
+
+    cuts = [[0.0, 1.0], [0.5]]
+    bins = np.array([[0, 0], [1, 1], [2, 0]])
+    fits = {name: [[(stump(cut, leaf), (0, 1)), (stump(1.0, 2.0), (0, 0))] for cut in (0.0, 1.0)]
+            for name, leaf in (("first", 1.0), ("second", 10.0))}
+    for rounds in (1, 2, 2):
+        for name, leaf in (("first", 1.0), ("second", 10.0)):
+            tables = boosting._tables_so_far(name, fits[name][:rounds], cuts, 2)
+            sums = np.array([-1.0, 1.0, 1.0]) + (np.array([-1.0, -1.0, 1.0]) if rounds == 2 else 0)
+            expected = np.column_stack([leaf * sums, 2.0 * rounds * np.array([-1.0, -1.0, 1.0])])
+            assert np.array_equal(boosting.table_margins(tables, bins, 2), expected)
